@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-_N = F.count(F.lit(1))
+def _rows() -> F.Column:
+    return F.count(F.lit(1))
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct ``cols`` per group."""
     return df.groupBy(group).agg(
-        _N.cast("long").alias("registros"),
+        _rows().cast("long").alias("registros"),
         F.approx_count_distinct(F.struct(*cols), rsd).cast("long").alias("sites"),
     )
 
@@ -22,7 +23,7 @@ def approx_quantiles_per_group(
 ) -> DataFrame:
     """Exact row count and quantile-sketch percentiles (rank error at most n / accuracy)."""
     q = F.percentile_approx(F.col(col).cast("double"), list(probs), accuracy)
-    g = df.groupBy(group).agg(_N.cast("long").alias("registros"), q.alias("_q"))
+    g = df.groupBy(group).agg(_rows().cast("long").alias("registros"), q.alias("_q"))
     return g.select(group, "registros", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 

@@ -13,7 +13,8 @@ from firelake.functions.numeric import exact_mean, floor_band, percent, rounded_
 from firelake.functions.risk import classify_thresholds, season
 from firelake.operators.bands import small_side, with_band
 
-_N = F.count(F.lit(1))
+def _rows() -> F.Column:
+    return F.count(F.lit(1))
 
 
 def _fires() -> F.Column:
@@ -34,14 +35,14 @@ def _mean_value(col: str, scale: int, out_scale: int = 1):
 
 def _rate_report(facts: DataFrame, keys, extra=()) -> DataFrame:
     """Per ``keys``: registros, focos and taxa_foco_pct."""
-    return facts.groupBy(*keys).agg(_N.alias("registros"), _fires().alias("focos"), *extra).withColumn(
+    return facts.groupBy(*keys).agg(_rows().alias("registros"), _fires().alias("focos"), *extra).withColumn(
         "taxa_foco_pct", percent(F.col("focos"), F.col("registros"))
     )
 
 
 def monthly_fire_rate(facts: DataFrame) -> DataFrame:
     """Observations, fires and fire rate per month, by month ascending."""
-    g = facts.groupBy("mes").agg(_N.alias("total_observacoes"), _fires().alias("total_focos"))
+    g = facts.groupBy("mes").agg(_rows().alias("total_observacoes"), _fires().alias("total_focos"))
     return g.select(
         "mes", F.col("total_observacoes").cast("long"), "total_focos",
         percent(F.col("total_focos"), F.col("total_observacoes")).alias("taxa_foco_pct"),
@@ -51,7 +52,7 @@ def monthly_fire_rate(facts: DataFrame) -> DataFrame:
 def land_cover_stats(facts: DataFrame) -> DataFrame:
     """Climate statistics and fire rate per land cover, highest rate first."""
     g = facts.groupBy("tipo_cobertura").agg(
-        _N.alias("registros"), *_mean("temperatura_c", 1),
+        _rows().alias("registros"), *_mean("temperatura_c", 1),
         F.min("umidade_relativa").alias("umid_min"), F.max("indice_fwi").alias("fwi_max"),
         _fires().alias("_focos"),
     )
@@ -66,7 +67,7 @@ def land_cover_stats(facts: DataFrame) -> DataFrame:
 def season_comparison(facts: DataFrame) -> DataFrame:
     """Dry versus wet season: rows, mean temperature, mean dry days, fire rate."""
     g = facts.groupBy(season("mes").alias("estacao")).agg(
-        _N.alias("observacoes"), *_mean("temperatura_c", 1), *_mean("dias_sem_chuva", 0),
+        _rows().alias("observacoes"), *_mean("temperatura_c", 1), *_mean("dias_sem_chuva", 0),
         _fires().alias("_focos"),
     )
     return g.select(
@@ -89,7 +90,7 @@ def risk_class_distribution(facts: DataFrame) -> DataFrame:
     The grand total is summed from the grouped rows (one per class) and crossed
     in as a one-row broadcast.
     """
-    g = facts.groupBy("risco_classe").agg(_N.alias("registros"), *_mean("indice_fwi", 1))
+    g = facts.groupBy("risco_classe").agg(_rows().alias("registros"), *_mean("indice_fwi", 1))
     total = g.agg(F.sum("registros").alias("_total"))
     return g.crossJoin(F.broadcast(total)).select(
         "risco_classe", F.col("registros").cast("long"),
@@ -116,7 +117,7 @@ def critical_conditions(facts: DataFrame, n: int = 10) -> DataFrame:
 def critical_rows_by_cover(facts: DataFrame) -> DataFrame:
     """All critical-condition rows, summarised per land cover."""
     return critical_filter(facts).groupBy("tipo_cobertura").agg(
-        _N.cast("long").alias("linhas"), _fires().alias("focos"), F.max("indice_fwi").alias("fwi_max")
+        _rows().cast("long").alias("linhas"), _fires().alias("focos"), F.max("indice_fwi").alias("fwi_max")
     )
 
 
@@ -137,7 +138,7 @@ def weather_band_summary(facts: DataFrame, weather: DataFrame) -> DataFrame:
     and a hot band never concentrates rows in one task.
     """
     per_band = fact_bands(facts).groupBy("faixa").agg(
-        _N.alias("_rows"), F.sum(unscaled("indice_fwi", 1)).alias("_fwi_s"), F.count("indice_fwi").alias("_fwi_n")
+        _rows().alias("_rows"), F.sum(unscaled("indice_fwi", 1)).alias("_fwi_s"), F.count("indice_fwi").alias("_fwi_n")
     )
     pairs = weather_locations(weather).join(per_band, "faixa")
     g = pairs.groupBy("regiao", F.col("temperatura_c").alias("temp_atual_api")).agg(
@@ -152,7 +153,7 @@ def weather_band_summary(facts: DataFrame, weather: DataFrame) -> DataFrame:
 
 def latitude_band_matches(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Per clima_atual row: its band and the number of observations in that band."""
-    per_band = fact_bands(facts).groupBy("faixa").agg(_N.alias("_rows"))
+    per_band = fact_bands(facts).groupBy("faixa").agg(_rows().alias("_rows"))
     locs = weather_locations(weather)
     return locs.join(per_band, "faixa", "left").select(
         "clima_id", "regiao", "faixa", F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("observacoes")
@@ -214,7 +215,7 @@ def _share_within(facts: DataFrame, outer: str, outer_expr, share_name: str) ->
     The per-outer total is a window over the grouped rows, which hold at most
     one row per (outer, class) pair.
     """
-    g = facts.groupBy(outer_expr.alias(outer), "risco_classe").agg(_N.alias("registros"), _fires().alias("_focos"))
+    g = facts.groupBy(outer_expr.alias(outer), "risco_classe").agg(_rows().alias("registros"), _fires().alias("_focos"))
     total = F.sum("registros").over(Window.partitionBy(outer))
     return g.select(
         outer, "risco_classe", F.col("registros").cast("long"),
@@ -236,7 +237,7 @@ def land_cover_risk_mix(facts: DataFrame) -> DataFrame:
 def conditions_by_fire_flag(facts: DataFrame) -> DataFrame:
     """Mean conditions of observations with and without fire."""
     g = facts.groupBy("ocorrencia_foco").agg(
-        _N.alias("registros"), *_mean("temperatura_c", 1), *_mean("umidade_relativa", 1),
+        _rows().alias("registros"), *_mean("temperatura_c", 1), *_mean("umidade_relativa", 1),
         *_mean("velocidade_vento_kmh", 1), *_mean("indice_fwi", 1), *_mean("dias_sem_chuva", 0),
         *_mean("ndvi", 3),
     )
@@ -294,7 +295,7 @@ def risk_class_rounding_conflicts(facts: DataFrame) -> DataFrame:
         facts.withColumn("classe_pelo_gravado", stored)
         .where(~F.col("risco_classe").eqNullSafe(F.col("classe_pelo_gravado")))
         .groupBy("risco_classe", "classe_pelo_gravado")
-        .agg(_N.cast("long").alias("linhas"))
+        .agg(_rows().cast("long").alias("linhas"))
     )
 
 
@@ -318,7 +319,7 @@ def fwi_quartile_risk_bands(curated: DataFrame) -> DataFrame:
         .when(classe == "alto", F.col("q2")).otherwise(F.col("q3"))
     )
     g = rows.groupBy(classe.alias("classe"), bound.alias("limite_inferior")).agg(
-        _N.alias("registros"), F.sum("ocorrencia_foco").cast("long").alias("_focos")
+        _rows().alias("registros"), F.sum("ocorrencia_foco").cast("long").alias("_focos")
     )
     return g.select(
         "classe", "limite_inferior", F.col("registros").cast("long"),

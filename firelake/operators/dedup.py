@@ -19,17 +19,22 @@ def dedup_rows(
     df: DataFrame,
     keys: Sequence[str] = DATA_COLUMNS,
     order_col: str = "src_pos",
-    carry: Sequence[str] = ("src_file", "ingested_at"),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one row per distinct ``keys``: the one with the smallest ``order_col``,
-    with its own ``carry`` columns. Output keeps the input's column order."""
-    first = F.min(F.struct(order_col, *carry)).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    cols = {c: F.col(c) for c in keys}
-    cols[order_col] = F.col(f"_first.{order_col}")
-    for c in carry:
-        cols[c] = F.col(f"_first.{c}")
-    return out.select(*[cols[c].alias(c) for c in df.columns])
+    """Keep one row per distinct ``keys``: the one with the smallest ``order_col``.
+
+    The aggregate keeps only the smallest position, a fixed-width buffer, so it
+    runs as a hash aggregate with map-side combine. ``carry`` columns of the
+    kept row are fetched back by joining on ``order_col``, which must be unique
+    (a balanced join on a key with no hot values). Output keeps the input's
+    column order, minus any input column not in ``keys``, ``order_col`` or
+    ``carry``.
+    """
+    kept = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    if carry:
+        kept = kept.join(df.select(order_col, *carry), order_col)
+    wanted = set(keys) | {order_col} | set(carry)
+    return kept.select(*[c for c in df.columns if c in wanted])
 
 
 def first_positions(

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, functions as F
 from firelake.functions.risk import classify_thresholds
 from firelake.operators.cleaning import (
     drop_incomplete,
-    impute_medians,
+    impute_with,
     integer_problems,
+    median_table,
     normalize_text,
     require_integers,
     truncate_integers,
 )
 from firelake.operators.dedup import dedup_rows, with_first_position
 from firelake.operators.keys import assign_keys
-from firelake.schemas import CURATED_SCHEMA, REQUIRED_COLUMNS, WEATHER_MEASURES
+from firelake.schemas import CURATED_SCHEMA, IMPUTED_COLUMNS, REQUIRED_COLUMNS, WEATHER_MEASURES
+from firelake.settings import materialize
 
 
 def deduplicated(raw: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def complete(raw: DataFrame) -> DataFrame:
 
 def integer_column_problems(raw: DataFrame) -> DataFrame:
     """Complete rows whose month or dry-day count is missing; any row aborts a refresh."""
-    rows = complete(raw)
+    rows = drop_incomplete(dedup_rows(raw, carry=("src_file",)))
     return rows.select("src_pos", "src_file", integer_problems(rows).alias("problema")).where(
         F.col("problema").isNotNull()
     )
@@ -46,16 +48,28 @@ def classify(df: DataFrame, col: str = "indice_fwi", name: str = "risco_classe")
     return df.withColumn(name, classify_thresholds(col))
 
 
-def curate_observations(raw: DataFrame) -> DataFrame:
-    """Steps 1 to 7 on raw observation lines (NaN already NULL); see the module docstring."""
+def typed_complete(raw: DataFrame) -> DataFrame:
+    """Steps 1 to 4: deduplicated, complete, integer-truncated rows with normalised text."""
     rows = complete(raw)
     rows = require_integers(rows)
     rows = truncate_integers(rows)
-    rows = normalize_text(rows)
-    rows = impute_medians(rows)
-    rows = classify(rows)
+    return normalize_text(rows)
+
+
+def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFrame:
+    """Steps 1 to 7 on raw observation lines (NaN already NULL); see the module docstring.
+
+    The rows after step 4 are written once (see ``firelake.settings.materialize``)
+    because steps 5 and 7 each need a global pass (medians, position ranges)
+    before the row-wise pass. Keys depend only on the order of those rows, so
+    they are assigned before imputation, which changes no row and no order.
+    """
+    rows = typed_complete(raw)
+    if materialize_rows:
+        rows = materialize(rows, "typed-observations")
     keyed = assign_keys(rows, "foco_id", "src_pos")
-    return keyed.select(*CURATED_SCHEMA.fieldNames())
+    imputed = impute_with(keyed, median_table(rows, IMPUTED_COLUMNS), IMPUTED_COLUMNS)
+    return classify(imputed).select(*CURATED_SCHEMA.fieldNames())
 
 
 def risk_histogram(curated: DataFrame) -> DataFrame:

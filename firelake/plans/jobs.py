@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from firelake.operators import sketches
 from firelake.operators.classifier import fire_probability
 from firelake.operators.cleaning import approx_median_table, median_table
-from firelake.operators.dedup import repeated_per_group
+from firelake.operators.cleaning import drop_incomplete
+from firelake.operators.dedup import dedup_rows, repeated_per_group
 from firelake.operators.lookups import current_weather
 from firelake.functions.text import normalize_label
 from firelake.functions.times import utc_month
@@ -67,11 +68,11 @@ def loaded_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cleaning steps ------------------------------------------------------------
 
 def dedup_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deduplicated(raw_observations(spark, base_dir))
+    return dedup_rows(raw_observations(spark, base_dir), carry=("src_file", "ingested_at"))
 
 
 def drop_incomplete_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return complete(raw_observations(spark, base_dir))
+    return drop_incomplete(dedup_observations(spark, base_dir))
 
 
 def validate_integer_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,3 +60,16 @@ def new_run_id() -> str:
     """Sortable, unique identifier for one refresh run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage (a lost executor does not recompute earlier stages) and lets
+    several consumers of one intermediate result scan it, with column pruning,
+    instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

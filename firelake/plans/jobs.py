@@ -20,11 +20,11 @@ from firelake.functions.text import normalize_label
 from firelake.functions.times import utc_month
 from firelake.plans import reports, weather_reports
 from firelake.plans.curate import (
-    classify, complete, curate_observations, curate_weather, deduplicated, integer_column_problems,
+    classify, complete, curate_observations, curate_weather, integer_column_problems,
     rejected, risk_histogram,
 )
 from firelake.plans.load import conform_facts, conform_weather, fact_constraints
-from firelake.schemas import FLOAT_COLUMNS, IMPUTED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from firelake.schemas import FLOAT_COLUMNS, IMPUTED_COLUMNS, RAW_COLUMNS
 from firelake.sources.observations import (
     OBSERVATIONS, RESPONSES, SITES, attempts, read_observations, read_raw_observations, read_responses,
     read_sites, table_path,

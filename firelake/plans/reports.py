@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from firelake.functions.numeric import exact_mean, floor_band, percent, rounded_quotient, unscaled
+from firelake.functions.numeric import exact_mean, floor_band, percent, unscaled
 from firelake.functions.risk import classify_thresholds, season
 from firelake.operators.bands import small_side, with_band
 

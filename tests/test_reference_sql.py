@@ -2,7 +2,7 @@
 
 import pytest
 
-from firelake.plans import jobs
+from firelake.plans import io_jobs, jobs
 from firelake.plans.reference_sql import names, reference_sql
 from tests.support import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
@@ -10,6 +10,7 @@ JOBS = {
     "curate_observations": jobs.curate_observations_job,
     "extract_current_weather": jobs.extract_current_weather_view,
     "curate_weather": jobs.curate_weather_view,
+    "jdbc_report_query": io_jobs.jdbc_report_query,
 }
 
 # Queries over loaded rows; on the odd tables curation must abort instead.
@@ -20,7 +21,7 @@ NEEDS_LOAD = {
     "current_weather_vs_history", "enrich_observations_with_weather", "monthly_land_cover_rate",
     "latitude_band_fire_rate", "risk_class_by_season", "land_cover_risk_mix", "conditions_by_fire_flag",
     "fwi_histogram", "ndvi_band_fire_rate", "altitude_band_fire_rate", "dry_days_fire_rate", "top_fire_sites",
-    "risk_class_rounding_conflicts",
+    "risk_class_rounding_conflicts", "jdbc_report_query",
 }
 # Sorted reports: the order is part of the result.
 ORDERED = {

@@ -70,15 +70,15 @@ def _holds(start: str, end: str, rank: str) -> Column:
     return (F.col(start) <= F.col(rank)) & (F.col(rank) < F.col(end))
 
 
-def median_table(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
-    """Exact median of each column's non-NULL values, and its number of NULLs.
-
-    Returns (coluna, mediana, preenchidos, n). The median is interpolated: the
-    mean of the two middle values when the count is even. The work is
-    distributed: value counts are aggregated per (column, value), ranks are
-    located first among coarse buckets (integer part of the value) and only the
-    one or two buckets holding the middle ranks are ranked value by value. No
-    task ever holds more than one bucket's distinct values.
+def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Column]) -> DataFrame:
+    """Per column: the values at given 0-based ranks of its sorted non-NULL values.
+
+    ``ranks`` maps an output name to an expression of ``n`` (the column's count of
+    non-NULL values). Returns (coluna, n, nulls, <one column per rank>). The
+    work is distributed: value counts are aggregated per (column, value) with
+    map-side combine, ranks are located first among coarse buckets (the integer
+    part of the value) and only the buckets holding a wanted rank are ranked
+    value by value, so no task holds more than one bucket's distinct values.
     """
     counts = value_counts_long(df, cols)
     nulls = counts.where(F.col("v").isNull()).select("coluna", F.col("cnt").alias("_nulls"))
@@ -91,31 +91,75 @@ def median_table(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFr
         buckets.withColumn("cum", F.sum("bc").over(w))
         .withColumn("n", F.sum("bc").over(Window.partitionBy("coluna")))
         .withColumn("before", F.col("cum") - F.col("bc"))
-        .withColumn("r1", F.floor((F.col("n") - 1) / 2))
-        .withColumn("r2", F.floor(F.col("n") / 2))
     )
-    targets = buckets.where(_holds("before", "cum", "r1") | _holds("before", "cum", "r2")).select("coluna", "b", "before", "r1", "r2", "n")
-    # At most two buckets per column qualify: a proven bound for the broadcast.
+    for name, expr in ranks.items():
+        buckets = buckets.withColumn(f"_r_{name}", expr)
+    wanted = None
+    for name in ranks:
+        cond = _holds("before", "cum", f"_r_{name}")
+        wanted = cond if wanted is None else wanted | cond
+    rank_cols = [f"_r_{name}" for name in ranks]
+    targets = buckets.where(wanted).select("coluna", "b", "before", "n", *rank_cols)
+    # At most one bucket per wanted rank and column qualifies: a proven bound for the broadcast.
     inner = vals.join(F.broadcast(targets), ["coluna", "b"])
     wv = Window.partitionBy("coluna", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = inner.withColumn("cum", F.col("before") + F.sum("cnt").over(wv)).withColumn(
         "start", F.col("cum") - F.col("cnt")
     )
-    med = inner.groupBy("coluna").agg(
-        F.max(F.when(_holds("start", "cum", "r1"), F.col("v"))).alias("v1"),
-        F.max(F.when(_holds("start", "cum", "r2"), F.col("v"))).alias("v2"),
+    picked = inner.groupBy("coluna").agg(
         F.max("n").alias("n"),
+        *[F.max(F.when(_holds("start", "cum", f"_r_{name}"), F.col("v"))).alias(name) for name in ranks],
+    )
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("coluna")
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "coluna string")
-    out = names.join(med, "coluna", "left").join(nulls, "coluna", "left")
+    out = names.join(picked, "coluna", "left").join(nulls, "coluna", "left")
     return out.select(
         "coluna",
-        ((F.col("v1") + F.col("v2")) / 2).alias("mediana"),
-        F.coalesce(F.col("_nulls"), F.lit(0)).cast("long").alias("preenchidos"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.col("_nulls"), F.lit(0)).cast("long").alias("nulls"),
+        *list(ranks),
+    )
+
+
+def median_table(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
+    """Exact median of each column's non-NULL values, and its number of NULLs.
+
+    Returns (coluna, mediana, preenchidos, n). The median is interpolated: the
+    mean of the two middle values when the count is even; NULL for a column
+    without values. See ``values_at_ranks`` for how the work is distributed.
+    """
+    ranks = {"v1": F.floor((F.col("n") - 1) / 2), "v2": F.floor(F.col("n") / 2)}
+    t = values_at_ranks(df, cols, ranks)
+    return t.select(
+        "coluna",
+        ((F.col("v1") + F.col("v2")) / 2).alias("mediana"),
+        F.col("nulls").alias("preenchidos"),
+        "n",
     )
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+    """One row with the exact percentiles of ``col`` at ``probs`` (columns q0, q1, ...).
+
+    Linear interpolation at 0-based position p * (n - 1) of the sorted values,
+    between the values at its floor and ceiling ranks.
+    """
+    ranks = {}
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        ranks[f"lo{i}"] = F.floor(pos)
+        ranks[f"hi{i}"] = F.ceil(pos)
+    t = values_at_ranks(df, [col], ranks)
+    out = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        interp = (hi - pos) * F.col(f"lo{i}") + (pos - lo) * F.col(f"hi{i}")
+        out.append(F.when(lo == hi, F.col(f"lo{i}")).otherwise(interp).alias(f"q{i}"))
+    return t.select(*out)
+
+
 def approx_median_table(
     df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS, accuracy: int = 10_000
 ) -> DataFrame:

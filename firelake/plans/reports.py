@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from firelake.functions.numeric import exact_mean, floor_band, percent, unscaled
 from firelake.functions.risk import classify_thresholds, season
+from firelake.operators.cleaning import exact_quantiles
 from firelake.operators.bands import small_side, with_band
 
 def _rows() -> F.Column:
@@ -302,12 +303,13 @@ def risk_class_rounding_conflicts(facts: DataFrame) -> DataFrame:
 def fwi_quartile_risk_bands(curated: DataFrame) -> DataFrame:
     """Risk bands calibrated on exact FWI quartiles of the curated (unrounded) rows.
 
-    Quartiles are exact, linearly interpolated percentiles. ``percentile`` keeps
-    one count per distinct value; FWI has one or two decimals in a bounded range,
-    so that state is bounded.
+    Quartiles are exact, linearly interpolated percentiles, computed by the
+    distributed rank search of ``exact_quantiles`` (one row, crossed in by
+    broadcast).
     """
-    q = curated.agg(F.percentile(F.col("indice_fwi"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(curated, "indice_fwi", [0.25, 0.5, 0.75]).select(
+        F.col("q0").alias("q1"), F.col("q1").alias("q2"), F.col("q2").alias("q3")
+    )
     rows = curated.crossJoin(F.broadcast(q))
     fwi = F.col("indice_fwi")
     classe = (

@@ -82,30 +82,25 @@ def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Column]
     """
     counts = value_counts_long(df, cols)
     nulls = counts.where(F.col("v").isNull()).select("coluna", F.col("cnt").alias("_nulls"))
-    vals = counts.where(F.col("v").isNotNull()).withColumn(
-        "b", F.floor(F.greatest(F.least(F.col("v"), F.lit(1e15)), F.lit(-1e15)))
-    )
+    bucket = F.floor(F.greatest(F.least(F.col("v"), F.lit(1e15)), F.lit(-1e15)))
+    vals = counts.where(F.col("v").isNotNull()).select("coluna", "v", "cnt", bucket.alias("b"))
     buckets = vals.groupBy("coluna", "b").agg(F.sum("cnt").alias("bc"))
     w = Window.partitionBy("coluna").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (
-        buckets.withColumn("cum", F.sum("bc").over(w))
-        .withColumn("n", F.sum("bc").over(Window.partitionBy("coluna")))
-        .withColumn("before", F.col("cum") - F.col("bc"))
-    )
-    for name, expr in ranks.items():
-        buckets = buckets.withColumn(f"_r_{name}", expr)
+    cum = F.sum("bc").over(w)
+    n = F.sum("bc").over(Window.partitionBy("coluna"))
+    buckets = buckets.select("coluna", "b", cum.alias("cum"), (cum - F.col("bc")).alias("before"), n.alias("n"))
+    rank_cols = [f"_r_{name}" for name in ranks]
+    buckets = buckets.select("*", *[expr.alias(f"_r_{name}") for name, expr in ranks.items()])
     wanted = None
     for name in ranks:
         cond = _holds("before", "cum", f"_r_{name}")
         wanted = cond if wanted is None else wanted | cond
-    rank_cols = [f"_r_{name}" for name in ranks]
     targets = buckets.where(wanted).select("coluna", "b", "before", "n", *rank_cols)
     # At most one bucket per wanted rank and column qualifies: a proven bound for the broadcast.
     inner = vals.join(F.broadcast(targets), ["coluna", "b"])
     wv = Window.partitionBy("coluna", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = inner.withColumn("cum", F.col("before") + F.sum("cnt").over(wv)).withColumn(
-        "start", F.col("cum") - F.col("cnt")
-    )
+    running = F.col("before") + F.sum("cnt").over(wv)
+    inner = inner.select("*", running.alias("cum")).select("*", (F.col("cum") - F.col("cnt")).alias("start"))
     picked = inner.groupBy("coluna").agg(
         F.max("n").alias("n"),
         *[F.max(F.when(_holds("start", "cum", f"_r_{name}"), F.col("v"))).alias(name) for name in ranks],

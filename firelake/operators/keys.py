@@ -29,14 +29,11 @@ def assign_keys(
             F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(buckets)).cast("long"),
         ).alias("_width"),
     )
-    with_bucket = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
+    bucket = F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
+    with_bucket = df.crossJoin(F.broadcast(bounds)).select(*df.columns, bucket.alias("_bucket"))
     sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_bucket", (F.sum("_size").over(prefix) - F.col("_size")).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(order_col)
-    keyed = with_bucket.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, (F.col("_offset") + F.row_number().over(within)).cast("long")
-    )
-    return keyed.select(name, *df.columns)
+    key = (F.col("_offset") + F.row_number().over(within)).cast("long")
+    return with_bucket.join(F.broadcast(offsets), "_bucket").select(key.alias(name), *df.columns)

@@ -21,6 +21,7 @@ from firelake.operators.cleaning import (
 )
 from firelake.operators.dedup import dedup_rows, with_first_position
 from firelake.operators.keys import assign_keys
+from firelake.operators.measures import value_counts
 from firelake.schemas import CURATED_SCHEMA, IMPUTED_COLUMNS, REQUIRED_COLUMNS, WEATHER_MEASURES
 from firelake.settings import materialize
 
@@ -74,12 +75,7 @@ def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFr
 
 def risk_histogram(curated: DataFrame) -> DataFrame:
     """Frequency of each risk class, largest first, NULL classes left out."""
-    return (
-        curated.where(F.col("risco_classe").isNotNull())
-        .groupBy("risco_classe")
-        .agg(F.count(F.lit(1)).alias("linhas"))
-        .orderBy(F.desc("linhas"), F.asc("risco_classe"))
-    )
+    return value_counts(curated, "risco_classe", "linhas")
 
 
 def rejected(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from firelake.functions.numeric import exact_mean, floor_band, percent, unscaled
 from firelake.functions.risk import classify_thresholds, season
 from firelake.operators.cleaning import exact_quantiles
+from firelake.operators.measures import share_of_total
 from firelake.operators.bands import small_side, with_band
 
 def _rows() -> F.Column:
@@ -92,10 +93,8 @@ def risk_class_distribution(facts: DataFrame) -> DataFrame:
     in as a one-row broadcast.
     """
     g = facts.groupBy("risco_classe").agg(_rows().alias("registros"), *_mean("indice_fwi", 1))
-    total = g.agg(F.sum("registros").alias("_total"))
-    return g.crossJoin(F.broadcast(total)).select(
-        "risco_classe", F.col("registros").cast("long"),
-        percent(F.col("registros"), F.col("_total")).alias("percentual"),
+    return share_of_total(g, "registros").select(
+        "risco_classe", F.col("registros").cast("long"), "percentual",
         _mean_value("indice_fwi", 1).alias("fwi_medio"),
     ).orderBy(F.desc("registros"), F.asc_nulls_last("risco_classe"))
 

@@ -49,12 +49,25 @@ def classify(df: DataFrame, col: str = "indice_fwi", name: str = "risco_classe")
     return df.withColumn(name, classify_thresholds(col))
 
 
+def typed(rows: DataFrame) -> DataFrame:
+    """Steps 3 and 4 on complete rows: integer truncation (a NULL month or dry-day
+    count fails the job) and land-cover normalisation."""
+    return normalize_text(truncate_integers(require_integers(rows)))
+
+
 def typed_complete(raw: DataFrame) -> DataFrame:
     """Steps 1 to 4: deduplicated, complete, integer-truncated rows with normalised text."""
-    rows = complete(raw)
-    rows = require_integers(rows)
-    rows = truncate_integers(rows)
-    return normalize_text(rows)
+    return typed(complete(raw))
+
+
+def curate_complete(rows: DataFrame, materialize_rows: bool = True) -> DataFrame:
+    """Steps 3 to 7 on deduplicated complete rows (see ``curate_observations``)."""
+    rows = typed(rows)
+    if materialize_rows:
+        rows = materialize(rows, "typed-observations")
+    keyed = assign_keys(rows, "foco_id", "src_pos")
+    imputed = impute_with(keyed, median_table(rows, IMPUTED_COLUMNS), IMPUTED_COLUMNS)
+    return classify(imputed).select(*CURATED_SCHEMA.fieldNames())
 
 
 def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFrame:
@@ -65,12 +78,7 @@ def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFr
     before the row-wise pass. Keys depend only on the order of those rows, so
     they are assigned before imputation, which changes no row and no order.
     """
-    rows = typed_complete(raw)
-    if materialize_rows:
-        rows = materialize(rows, "typed-observations")
-    keyed = assign_keys(rows, "foco_id", "src_pos")
-    imputed = impute_with(keyed, median_table(rows, IMPUTED_COLUMNS), IMPUTED_COLUMNS)
-    return classify(imputed).select(*CURATED_SCHEMA.fieldNames())
+    return curate_complete(complete(raw), materialize_rows)
 
 
 def risk_histogram(curated: DataFrame) -> DataFrame:

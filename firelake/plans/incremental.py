@@ -22,10 +22,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from firelake.plans.curate import complete, curate_observations
+from firelake.plans.curate import complete, curate_complete
 from firelake.plans.load import conform_facts, conform_weather, fact_constraints
 from firelake.plans.refresh import RefreshRejected, RefreshResult, _check_zero
-from firelake.schemas import DATA_COLUMNS, FACT_TABLE, RAW_SCHEMA, WEATHER_TABLE
+from firelake.schemas import DATA_COLUMNS, FACT_TABLE, WEATHER_TABLE
 from firelake.settings import new_run_id
 from firelake.sources.published import STATE_APPEND, STATE_FULL, RunStore, state_path
 
@@ -66,7 +66,7 @@ def incremental_refresh(
         raise RefreshRejected("new lines must come after every line already published")
 
     all_rows = spark.read.schema(state.schema).parquet(part, *[state_path(root, r) for r in _state_runs(store)])
-    curated = curate_observations(all_rows.select(*[c for c in RAW_SCHEMA.fieldNames() if c in all_rows.columns]))
+    curated = curate_complete(all_rows)
     _check_zero(fact_constraints(curated), FACT_TABLE)
     store.recreate(run_id)
     store.write(run_id, FACT_TABLE, conform_facts(curated, load_time))

@@ -248,6 +248,7 @@ monthly_land_cover_rate = _facts_report("monthly_land_cover_rate")
 latitude_band_fire_rate = _facts_report("latitude_band_fire_rate")
 risk_class_by_season = _facts_report("risk_class_by_season")
 land_cover_risk_mix = _facts_report("land_cover_risk_mix")
+monthly_risk_class_mix = _facts_report("monthly_risk_class_mix")
 conditions_by_fire_flag = _facts_report("conditions_by_fire_flag")
 fwi_histogram = _facts_report("fwi_histogram")
 ndvi_band_fire_rate = _facts_report("ndvi_band_fire_rate")

@@ -229,6 +229,15 @@ def risk_class_by_season(facts: DataFrame) -> DataFrame:
     return _share_within(facts, "estacao", season("mes"), "pct_da_estacao")
 
 
+def monthly_risk_class_mix(facts: DataFrame) -> DataFrame:
+    """Share of each risk class within each month, with the class's fire rate.
+
+    Shows how the risk mix shifts through the year and whether the classes keep
+    separating fires month by month.
+    """
+    return _share_within(facts, "mes", F.col("mes"), "pct_do_mes")
+
+
 def land_cover_risk_mix(facts: DataFrame) -> DataFrame:
     """Share of each risk class within each land cover, with its fire rate."""
     return _share_within(facts, "tipo_cobertura", F.col("tipo_cobertura"), "pct_da_cobertura")

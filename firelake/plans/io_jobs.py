@@ -8,13 +8,15 @@ back, so a caller sees exactly what was stored.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from firelake.plans import jobs
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
-from firelake.schemas import CURATED_WEATHER_SCHEMA, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE
+from firelake.plans.curate import curate_observations as curate_observations_plan, rejected, risk_histogram
+from firelake.schemas import CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE
 from firelake.settings import materialize, new_run_id, workspace
 from firelake.sources import staging
 from firelake.sources.jdbc import (
@@ -30,6 +32,23 @@ def _staging(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/staging/{name}"
 
 
+_AUDIT_SCHEMA = "job string, stage string, rows bigint, recorded_at timestamp"
+
+
+def record_counts(spark: SparkSession, job: str, counts: dict[str, int]) -> None:
+    """Append (job, stage, rows) lines to the workspace's audit table and the log."""
+    now = datetime.now(timezone.utc)
+    rows = [(job, stage, int(n), now) for stage, n in counts.items()]
+    spark.createDataFrame(rows, _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workspace(spark)}/_audit")
+    log.info("%s: %s", job, counts)
+
+
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with its row count observed during the next action (no extra pass)."""
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def extract_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage an exact raw copy (missing tokens as NULL) and return it as stored.
 
@@ -37,13 +56,47 @@ def extract_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
     no extra pass.
     """
     path = _staging(spark, "raw_observations")
-    counted = Observation("extracted")
-    rows = jobs.raw_observations(spark, base_dir).observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows, counted = _counted(jobs.raw_observations(spark, base_dir), "extracted")
     staging.write_parquet(rows, path)
-    log.info("extracted %s observation rows", counted.get["rows"])
+    record_counts(spark, "extract_observation_files", {"extracted": counted.get["rows"]})
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def curate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curate, replace the curated staging copy, record counts and the risk histogram."""
+    raw, before = _counted(jobs.raw_observations(spark, base_dir), "raw")
+    path = _staging(spark, "curated_observations")
+    staging.write_parquet(curate_observations_plan(raw), path)
+    curated = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    counts = {"before_cleaning": before.get["rows"], "after_cleaning": curated.count()}
+    counts.update({f"risk:{r.risco_classe}": r.linhas for r in risk_histogram(curated).collect()})
+    record_counts(spark, "curate_observations", counts)
+    return curated
+
+
+def rejected_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the quarantine table next to the curated staging copy and return it."""
+    path = _staging(spark, "rejected_observations")
+    staging.write_parquet(rejected(jobs.raw_observations(spark, base_dir)), path)
+    return spark.read.parquet(path).select("src_pos", "src_file", "motivo", "duplicado_de")
+
+
+def extract_current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the raw weather staging copy (with each fallback's failure text) and return it."""
+    path = _staging(spark, "raw_weather")
+    staging.write_parquet(jobs.extracted_weather(spark, base_dir), path)
+    current = spark.read.parquet(path)
+    record_counts(spark, "extract_current_weather", {"weather_sites": current.count()})
+    return current.drop("falha")
+
+
+def curate_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the curated weather staging copy and return it."""
+    path = _staging(spark, "curated_weather")
+    staging.write_parquet(jobs.curated_weather(spark, base_dir), path)
+    return spark.read.schema(CURATED_WEATHER_SCHEMA).parquet(path)
+
+
 def csv_staging_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the extracted rows as headed CSV and read them back by header name."""
     path = _staging(spark, "raw_observations_csv")
@@ -80,6 +133,7 @@ def load_clima_atual(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract, curate, load both tables, run the seven reports; return the stage audit."""
     _, result = _refresh(spark, base_dir, run_reports=True)
+    record_counts(spark, "refresh_and_report", result.counts)
     return audit_frame(spark, result.counts)
 
 

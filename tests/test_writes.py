@@ -77,3 +77,19 @@ def test_jdbc_round_trip_and_report(spark):
     _, report = spark_rows(io_jobs.jdbc_report_query(spark, base))
     _, monthly = spark_rows(jobs.monthly_fire_rate(spark, base))
     assert_same_rows(report, monthly, rel=0.0)
+
+
+def test_staged_jobs_write_and_return_their_copies(spark):
+    base = data_dir("sf0.001")
+    for staged, lazy in (
+        (io_jobs.curate_observations, jobs.curate_observations_job),
+        (io_jobs.rejected_observations, jobs.rejected_observations),
+        (io_jobs.extract_current_weather, jobs.extract_current_weather_view),
+        (io_jobs.curate_weather, jobs.curate_weather_view),
+    ):
+        assert_same_rows(spark_rows(staged(spark, base))[1], spark_rows(lazy(spark, base))[1], rel=0.0)
+    from firelake.settings import workspace
+
+    audit = spark.read.parquet(f"{workspace(spark)}/_audit").where("job = 'curate_observations'").collect()
+    stages = {r.stage: r.rows for r in audit}
+    assert stages["before_cleaning"] == 3000 and stages["after_cleaning"] == jobs.curated(spark, base).count()

@@ -11,7 +11,7 @@ import logging
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firelake.plans import jobs
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
@@ -43,32 +43,25 @@ def record_counts(spark: SparkSession, job: str, counts: dict[str, int]) -> None
     log.info("%s: %s", job, counts)
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """``df`` with its row count observed during the next action (no extra pass)."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def extract_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage an exact raw copy (missing tokens as NULL) and return it as stored.
 
-    The row count is observed during the write itself, so recording it costs
-    no extra pass.
+    Row counts come from the written copy's Parquet footers, not a new pass.
     """
     path = _staging(spark, "raw_observations")
-    rows, counted = _counted(jobs.raw_observations(spark, base_dir), "extracted")
-    staging.write_parquet(rows, path)
-    record_counts(spark, "extract_observation_files", {"extracted": counted.get["rows"]})
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    staging.write_parquet(jobs.raw_observations(spark, base_dir), path)
+    staged = spark.read.schema(RAW_SCHEMA).parquet(path)
+    record_counts(spark, "extract_observation_files", {"extracted": staged.count()})
+    return staged
 
 
 def curate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curate, replace the curated staging copy, record counts and the risk histogram."""
-    raw, before = _counted(jobs.raw_observations(spark, base_dir), "raw")
+    raw = jobs.raw_observations(spark, base_dir)
     path = _staging(spark, "curated_observations")
     staging.write_parquet(curate_observations_plan(raw), path)
     curated = spark.read.schema(CURATED_SCHEMA).parquet(path)
-    counts = {"before_cleaning": before.get["rows"], "after_cleaning": curated.count()}
+    counts = {"before_cleaning": raw.count(), "after_cleaning": curated.count()}
     counts.update({f"risk:{r.risco_classe}": r.linhas for r in risk_histogram(curated).collect()})
     record_counts(spark, "curate_observations", counts)
     return curated

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelake.llm import html_extraction, language_id, line_dedup, quality_rules, quality_votes, token_counts, url_filter
+from firelake.llm import html_extraction, jaccard_join, language_id, line_dedup, quality_rules, quality_votes, token_counts, url_filter
 
 URL_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
 
@@ -67,3 +67,8 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line has already said."""
     cleaned = line_dedup.remove_copies(_table(spark, folder, "documents"))
     return cleaned.select("row.doc_id", "text", "n_removed")
+
+
+def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of similar texts and number of links of every document."""
+    return jaccard_join.similar_texts(_table(spark, folder, "documents"))

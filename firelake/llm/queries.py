@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firelake.llm import html_extraction, jaccard_join, language_id, line_dedup, quality_rules, quality_votes, token_counts, url_filter
+from firelake.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    quality_votes,
+    token_counts,
+    url_filter,
+)
 
 URL_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
 
@@ -25,6 +36,12 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_definition() -> str:
+    """Definition of the tokenizer that the training sequences are built for."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two of three folds; the third is held out."""
     docs = _table(spark, folder, "documents")
@@ -72,3 +89,13 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of similar texts and number of links of every document."""
     return jaccard_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and which."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in the training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_definition())

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -119,40 +120,50 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improve(bins: list[list[int]], lengths: list[int], capacity: int, rounds: int = 20) -> list[list[int]]:
-    """Empty bins by moving and swapping pieces towards fuller bins."""
+def _improve(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 3) -> list[list[int]]:
+    """Empty the least filled bin by moves and swaps with other underfull bins; stop at one that ``passes`` rounds can't empty."""
     fewest = -(-sum(lengths) // capacity)
     fill = [sum(lengths[i] for i in b) for b in bins]
-    for _ in range(rounds):
-        underfull = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
-        changed = False
-        for source in underfull:
-            if sum(f > 0 for f in fill) <= fewest:
+    underfull = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: (-fill[b], b))
+    left = len(bins)
+    while left > fewest and len(underfull) > 1:
+        source = underfull.pop()
+        offers = _offers(bins[source], lengths)
+        for _ in range(passes):
+            if not bins[source]:
                 break
-            for target in reversed(underfull):
-                if target == source or fill[target] < fill[source] or not bins[source]:
-                    continue
-                room = capacity - fill[target]
-                give, take = _exchange(bins[source], bins[target], lengths, room)
+            for target in reversed(underfull):  # the most free room comes first
+                give, take = _exchange(offers, bins[target], lengths, capacity - fill[target])
                 if give:
                     gain = sum(lengths[i] for i in give) - sum(lengths[i] for i in take)
                     bins[source] = [i for i in bins[source] if i not in give] + take
                     bins[target] = [i for i in bins[target] if i not in take] + give
-                    fill[source], fill[target], changed = fill[source] - gain, fill[target] + gain, True
-        if not changed:
+                    fill[source], fill[target] = fill[source] - gain, fill[target] + gain
+                    if not bins[source]:
+                        break
+                    offers = _offers(bins[source], lengths)
+        if bins[source]:
             break
+        left -= 1
     return [b for b in bins if b]
 
 
-def _exchange(source: list[int], target: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]]:
+def _offers(source: list[int], lengths: list[int]) -> tuple[list[int], list[list[int]]]:
+    """Sizes that one or two pieces of a bin can give away, ascending, and the pieces for each."""
+    by_size = {lengths[i] + lengths[j]: [i, j] for n, i in enumerate(source) for j in source[n + 1 :]}
+    by_size.update({lengths[i]: [i] for i in source})
+    sizes = sorted(by_size)
+    return sizes, [by_size[s] for s in sizes]
+
+
+def _exchange(offers: tuple[list[int], list[list[int]]], target: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]]:
     """The move, one-for-one or two-for-one swap that fills the target most."""
-    singles = [([i], lengths[i]) for i in source]
-    pairs = [([i, j], lengths[i] + lengths[j]) for n, i in enumerate(source) for j in source[n + 1 :]]
+    sizes, pieces = offers
     best, chosen = 0, ([], [])
-    for give, size in singles + pairs:
-        for take, back in [([], 0), *(([j], lengths[j]) for j in target)]:
-            if best < size - back <= room:
-                best, chosen = size - back, (give, take)
+    for take, back in [([], 0), *(([j], lengths[j]) for j in target)]:
+        at = bisect_right(sizes, room + back) - 1
+        if at >= 0 and sizes[at] - back > best:
+            best, chosen = sizes[at] - back, (pieces[at], take)
     return chosen
 
 

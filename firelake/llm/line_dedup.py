@@ -98,7 +98,7 @@ def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     _, earliest = np.unique(own, return_index=True)
     keep = np.zeros(len(whole), dtype=bool)
     keep[earliest] = np.isin(own[earliest], _joined(asked, wanted.flatten().to_numpy()))
-    first, size, owner, whole = lines.first[keep], lines.size[keep], lines.owner[keep], whole[keep]
+    first, size, whole = lines.first[keep], lines.size[keep], whole[keep]
     line = np.repeat(np.arange(len(first)), size)
     gap = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
     word = first[line] + gap
@@ -107,7 +107,7 @@ def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     every = np.concatenate([np.arange(len(first)), line])
     return pa.record_batch({
         "variant": pa.array(np.concatenate([whole, mix(cut).view(np.int64)])), "gap": pa.array(np.concatenate([np.full(len(first), -1), gap]).astype(np.int32)),
-        "hash": pa.array(whole[every]), "doc": batch.column("doc").take(pa.array(owner[every])), "body": batch.column("body").take(pa.array(owner[every])), "line": pa.array(lines.number[keep][every].astype(np.int32))})
+        "hash": pa.array(whole[every])})
 
 
 def _place() -> Column:
@@ -119,13 +119,13 @@ def _edited_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFra
     """Hashes of the lines that differ by one word from an earlier line."""
     halves = lines.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
-    near = lines.select(_place().alias("place"), "hash", F.explode("halves").alias("half")).join(shared, "half", "left_semi")
-    first = near.groupBy("hash").agg(F.min("place").alias("place"))
+    near = halves.join(shared, "half", "left_semi").select("hash").distinct()
+    first = materialize(lines.join(near, "hash", "left_semi").groupBy("hash").agg(F.min(_place()).alias("place")), "near_lines")
     wanted = first.groupBy(F.col("place.doc").alias("at_doc"), F.col("place.body").alias("at_body")).agg(F.collect_list("hash").alias("wanted"))
-    texts = docs.join(wanted, (F.col("doc") == F.col("at_doc")) & (F.col("body") == F.col("at_body"))).select("doc", "body", "text", "wanted")
-    variants = materialize(
-        map_texts(texts, partial(_variant_rows, min_words), "variant long, gap int, hash long, doc long, body long, line int"), "line_variants"
-    ).select("variant", "gap", "hash", _place().alias("place"))
+    texts = docs.join(wanted, (F.col("doc") == F.col("at_doc")) & (F.col("body") == F.col("at_body"))).select("text", "wanted")
+    every = materialize(map_texts(texts, partial(_variant_rows, min_words), "variant long, gap int, hash long"), "line_variants")
+    met = every.groupBy("variant").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("variant")
+    variants = materialize(every.join(met, "variant", "left_semi").join(first, "hash"), "met_variants")
     groups = variants.groupBy("variant", "gap").agg(F.min("place").alias("least"), F.max("place").alias("most"))
     replaced = groups.where("gap >= 0 AND least <> most").select("variant", "gap", F.col("least").alias("rival"))
     whole = F.min(F.when(F.col("gap") < 0, F.col("least")))

@@ -94,12 +94,10 @@ def _base_failed() -> Column:
 
 
 def order_by_yield(df: DataFrame, rules: list[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Sort rules by rejections per cost, measured on ``sample_rows`` rows that pass the base rules."""
-    seen = with_statistics(df.select(text).limit(sample_rows), text).where(~_base_failed())
-    measures = [m for i, r in enumerate(rules) for m in (
-        F.avg(r.fails.cast("double")).alias(f"share{i}"), F.avg(r.reads * r.unit).alias(f"cost{i}"))]
-    got = seen.agg(*measures).first()
-    gain = {r.name: (got[f"share{i}"] or 0.0) / max(got[f"cost{i}"] or 0.0, 1e-9) for i, r in enumerate(rules)}
+    """Sort rules by rejections per cost, measured on the first ``sample_rows`` rows that pass the base rules."""
+    measures = [m for i, r in enumerate(rules) for m in (r.fails.cast("int").alias(f"fails{i}"), (r.reads * r.unit).alias(f"cost{i}"))]
+    rows = with_statistics(df.select(text), text).where(~_base_failed()).select(*measures).take(sample_rows)
+    gain = {r.name: sum(row[f"fails{i}"] or 0 for row in rows) / max(sum(row[f"cost{i}"] for row in rows), 1e-9) for i, r in enumerate(rules)}
     return sorted(rules, key=lambda r: (-gain[r.name], r.unit, r.name))
 
 
@@ -114,4 +112,5 @@ def judge(df: DataFrame, text: str = "text", rules: list[Rule] | None = None) ->
 
 def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
     """The input rows, all columns unchanged, that no rule rejects."""
-    return judge(df, text).where("kept").select("row.*")
+    # A filter would be pushed below the statistics and compute them again for each rule
+    return judge(df, text).select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")

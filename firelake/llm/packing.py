@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ LENGTH = 2048
 SEPARATOR = 0
 GROUP_PIECES = 50_000
 CACHED_WORDS = 200_000
-_MARKS = np.zeros(256, dtype=bool)
-_MARKS[[33, 44, 46, 58, 59, 63]] = True
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
+_SYMBOL = ~_PLAIN
+_SYMBOL[:33] = _SYMBOL[127:] = False
 
 
 class _Tokenize:
@@ -42,9 +43,9 @@ class _Tokenize:
     def __init__(self, definition: str, length: int):
         self.definition, self.length = definition, length
         self.tokenizer: Tokenizer | None = None
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, list[int]] = {}
 
-    def word_ids(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    def word_ids(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
         if self.tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.tokenizer = Tokenizer.from_str(self.definition)
@@ -56,24 +57,22 @@ class _Tokenize:
         raw = data.tobytes()
         texts = [raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())]
         for i, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[keys[i]] = np.array(encoded.ids, dtype=np.uint32)
+            self.known[keys[i]] = encoded.ids
         return [self.known[h] for h in keys]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the separator, and where each text begins."""
         data, bounds = utf8(texts, lower=False)
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-        # A sentence mark after a plain letter or digit is a token of its own, so it is cut off
-        marks = np.flatnonzero(_MARKS[data])
-        marks = marks[(marks > 0) & np.isin(marks + 1, np.append(np.flatnonzero(np.isin(data, [32, 9, 10, 11, 12, 13])), bounds[1:]))]
-        marks = marks[_PLAIN[data[marks - 1]]]
+        # A symbol after a plain letter or digit always begins a token, so words are cut there
+        marks = np.flatnonzero(_PLAIN[data[:-1]] & _SYMBOL[data[1:]]) + 1
         moved = np.insert(data, marks, 32)
         bounds_moved = bounds + np.searchsorted(marks, bounds)
         found = words(moved, bounds_moved)
         _, place, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
         each = self.word_ids(moved, found.hashes[place], found.starts[place], found.ends[place])
-        size = np.array([len(x) for x in each], dtype=np.int64)
-        flat = np.concatenate(each) if each else np.empty(0, dtype=np.uint32)
+        size = np.fromiter(map(len, each), dtype=np.int64, count=len(each))
+        flat = np.fromiter(chain.from_iterable(each), dtype=np.uint32, count=int(size.sum()))
         own = size[inverse]
         before = np.concatenate([[0], np.cumsum(own)])
         offset = (np.cumsum(size) - size)[inverse] - before[:-1]

@@ -13,7 +13,7 @@ def nan_to_null(col: Column | str) -> Column:
 
 def _floor_div(a: Column, b: Column) -> Column:
     """Exact floor(a / b) for integral a and positive integral b."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def rounded_quotient(num: Column, den: Column, scale: int = 1) -> Column:

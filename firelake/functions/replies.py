@@ -15,16 +15,27 @@ from firelake.schemas import CURRENT_FIELDS, SOURCE_FALLBACK, SOURCE_OK
 _CURRENT_DDL = ", ".join(f"{key} double" for key, _ in CURRENT_FIELDS)
 
 
+def _holds_object(body: Column, path: str) -> Column:
+    """True when the whole body is JSON and holds an object at ``path``.
+
+    The parser stops after one value. Text behind that value can't be valid both
+    in an array and in an object, so the body is parsed inside each.
+    """
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(in_object, path, "variant"))
+    return F.coalesce(in_array.isNotNull() & kind.startswith("OBJECT"), F.lit(False))
+
+
 def current_object(body: Column | str) -> Column:
     """The ``current`` object as JSON text, NULL when the body has none or is not JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.get_json_object(b, "$.current")
+    return F.when(_holds_object(b, "$.body.current"), F.get_json_object(b, "$.current"))
 
 
 def body_is_object(body: Column | str) -> Column:
-    """True when the body parses as a JSON object."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False))
+    """True when the whole body is a JSON object."""
+    return _holds_object(F.col(body) if isinstance(body, str) else body, "$.body")
 
 
 def current_keys_present(current: Column) -> Column:

@@ -1,44 +1,12 @@
-"""Latitude-band equi-join between observations and current-weather locations."""
+"""Whole-degree latitude bands, on which observations and locations are joined."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from firelake.functions.numeric import whole_degree_band
 
-# Largest location table joined by broadcast; beyond it the join shuffles, and
-# adaptive execution splits a hot band.
-BROADCAST_LOCATION_ROWS = 100_000
-
 
 def with_band(df: DataFrame, col: str = "latitude", name: str = "faixa") -> DataFrame:
     """Add the whole-degree band of a stored latitude (half away from zero)."""
     return df.withColumn(name, whole_degree_band(col))
-
-
-def small_side(dim: DataFrame, limit: int = BROADCAST_LOCATION_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after checking that it has at most ``limit`` rows."""
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
-def band_join(facts: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each observation with every location in its band; longitude is ignored.
-
-    Both inputs carry a ``faixa`` column (see ``with_band``).
-    """
-    return facts.join(small_side(locations), "faixa", how)
-
-
-def band_totals(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """Per band: row count and sums of unscaled measures, combined map-side.
-
-    ``measures`` maps an output name to a column expression string. Reports
-    that only need sums and counts per location join this small table instead
-    of the rows, so the join never sees the hot band's rows.
-    """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.sum(F.expr(expr)).alias(name) for name, expr in measures.items()]
-    aggs += [F.count(F.expr(expr)).alias(f"{name}_n") for name, expr in measures.items()]
-    return facts.groupBy("faixa").agg(*aggs)

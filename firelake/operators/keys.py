@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
+ROWS_PER_RANGE = 250_000
+
+
 def assign_keys(
     df: DataFrame,
     name: str = "foco_id",
@@ -13,20 +16,18 @@ def assign_keys(
 ) -> DataFrame:
     """Add ``name`` = 1-based rank of each row by ascending ``order_col`` (unique).
 
-    Rows are split into at most ``buckets`` contiguous ranges of ``order_col``;
-    the row count of each range is prefix-summed over the small range table, and
-    the key is that offset plus the row's number within its range. The range
-    table has at most ``buckets`` rows, so joining it back by broadcast is
-    bounded; each range is numbered in its own task. The key is the first column.
+    Rows are split into contiguous ranges of ``order_col``, one for each
+    ``ROWS_PER_RANGE`` rows unless ``buckets`` says how many. The row count of each
+    range is prefix-summed over the range table, and the key is that offset plus
+    the row's number within its range, so no task's share grows with the data.
+    The key is the first column.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, 1)
-    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi")).select(
+    wanted = F.lit(buckets) if buckets else F.ceil(F.count(F.lit(1)) / ROWS_PER_RANGE)
+    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.greatest(wanted, F.lit(1)).alias("_ranges")).select(
         "_lo",
         F.greatest(
             F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(buckets)).cast("long"),
+            F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.col("_ranges")).cast("long"),
         ).alias("_width"),
     )
     bucket = F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
@@ -36,4 +37,4 @@ def assign_keys(
     offsets = sizes.select("_bucket", (F.sum("_size").over(prefix) - F.col("_size")).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(order_col)
     key = (F.col("_offset") + F.row_number().over(within)).cast("long")
-    return with_bucket.join(F.broadcast(offsets), "_bucket").select(key.alias(name), *df.columns)
+    return with_bucket.join(offsets, "_bucket").select(key.alias(name), *df.columns)

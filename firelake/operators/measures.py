@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from firelake.functions.numeric import exact_mean, percent, unscaled
 
@@ -67,12 +67,10 @@ def grouped_mean_and_rate(
 def share_of_total(grouped: DataFrame, count_col: str, name: str = "percentual", scale: int = 1) -> DataFrame:
     """Each group's ``count_col`` as a percentage of the grand total.
 
-    The total is summed from the grouped rows and crossed in as one broadcast row.
+    The total is a window over the grouped rows, so the input is read once.
     """
-    total = grouped.agg(F.sum(count_col).alias("_total"))
-    return grouped.crossJoin(F.broadcast(total)).select(
-        *grouped.columns, percent(F.col(count_col), F.col("_total"), scale).alias(name)
-    )
+    total = F.sum(count_col).over(Window.partitionBy())
+    return grouped.select("*", percent(F.col(count_col), total, scale).alias(name))
 
 
 def top_n_groups(df: DataFrame, key: str, measure: Column, name: str, n: int) -> DataFrame:

@@ -7,6 +7,8 @@ imputed FWI, and keys are assigned last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from firelake.functions.risk import classify_thresholds
@@ -19,10 +21,11 @@ from firelake.operators.cleaning import (
     require_integers,
     truncate_integers,
 )
+from firelake.operators.conform import overflow_flag, too_long_flag
 from firelake.operators.dedup import dedup_rows, with_first_position
 from firelake.operators.keys import assign_keys
 from firelake.operators.measures import value_counts
-from firelake.schemas import CURATED_SCHEMA, IMPUTED_COLUMNS, REQUIRED_COLUMNS, WEATHER_MEASURES
+from firelake.schemas import CURATED_SCHEMA, FACT_TYPES, IMPUTED_COLUMNS, REQUIRED_COLUMNS, WEATHER_MEASURES
 from firelake.settings import materialize
 
 
@@ -81,6 +84,32 @@ def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFr
     return curate_complete(complete(raw), materialize_rows)
 
 
+def curate_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only ``columns`` of the curated rows, with only the work that they need.
+
+    Medians are computed for the imputed columns among them, and positions are
+    numbered if the key is; without either, the rows are read in one pass and
+    nothing is written. The load checks see every row in any case.
+    """
+    wanted = set(columns) | ({"indice_fwi"} if "risco_classe" in columns else set())
+    rows = require_loadable(typed_complete(raw))
+    rows = rows.select("src_pos", *[c for c in rows.columns if c in wanted and c != "src_pos"])
+    imputed = [c for c in IMPUTED_COLUMNS if c in wanted]
+    if imputed or "foco_id" in wanted:
+        rows = materialize(rows, "typed-observations")
+    keyed = assign_keys(rows, "foco_id", "src_pos") if "foco_id" in wanted else rows
+    filled = impute_with(keyed, median_table(rows, imputed), imputed) if imputed else keyed
+    classed = classify(filled) if "risco_classe" in wanted else filled
+    return classed.select(*columns)
+
+
+def require_loadable(rows: DataFrame) -> DataFrame:
+    """Fail on a row that the fact table can't store. Imputed medians lie between stored values."""
+    present = [t for t in FACT_TYPES if t[0] in rows.columns]
+    message = F.concat(F.lit("value out of range or text too long at src_pos "), F.col("src_pos").cast("string"))
+    return rows.where(F.when(overflow_flag(present) | too_long_flag(present), F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def risk_histogram(curated: DataFrame) -> DataFrame:
     """Frequency of each risk class, largest first, NULL classes left out."""
     return value_counts(curated, "risco_classe", "linhas")

@@ -23,10 +23,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firelake.plans.curate import complete, curate_complete
-from firelake.plans.load import conform_facts, conform_weather, fact_constraints
+from firelake.plans.load import conform_facts, conform_weather, fact_constraints, weather_constraints
 from firelake.plans.refresh import RefreshRejected, RefreshResult, _check_zero
 from firelake.schemas import DATA_COLUMNS, FACT_TABLE, WEATHER_TABLE
-from firelake.settings import new_run_id
+from firelake.settings import materialize, new_run_id
 from firelake.sources.published import STATE_APPEND, STATE_FULL, RunStore, state_path
 
 def committed_state(spark: SparkSession, store: RunStore) -> DataFrame:
@@ -66,8 +66,9 @@ def incremental_refresh(
         raise RefreshRejected("new lines must come after every line already published")
 
     all_rows = spark.read.schema(state.schema).parquet(part, *[state_path(root, r) for r in _state_runs(store)])
-    curated = curate_complete(all_rows)
+    curated = materialize(curate_complete(all_rows, materialize_rows=False), "curated-observations")
     _check_zero(fact_constraints(curated), FACT_TABLE)
+    _check_zero(weather_constraints(current_weather_rows), WEATHER_TABLE)
     store.recreate(run_id)
     store.write(run_id, FACT_TABLE, conform_facts(curated, load_time))
     store.write(run_id, WEATHER_TABLE, conform_weather(current_weather_rows, load_time))

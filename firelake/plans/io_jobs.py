@@ -17,7 +17,7 @@ from firelake.plans import jobs
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
 from firelake.plans.curate import curate_observations as curate_observations_plan, rejected, risk_histogram
 from firelake.schemas import CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE
-from firelake.settings import materialize, new_run_id, workspace
+from firelake.settings import append_entry, materialize, new_run_id, workspace
 from firelake.sources import staging
 from firelake.sources.jdbc import (
     column_types, embedded_derby_url, jdbc_bulk_write, jdbc_query, jdbc_scan, lowercase_columns,
@@ -29,7 +29,11 @@ _DATABASE_SQL = Path(__file__).with_name("database_sql")
 
 
 def _staging(spark: SparkSession, name: str) -> str:
-    return f"{workspace(spark)}/staging/{name}"
+    """A new folder for this run's copy; earlier copies stay readable for whoever reads them.
+
+    Run ids sort by time and complete copies hold a ``_SUCCESS`` file, which marks the newest one.
+    """
+    return f"{workspace(spark)}/staging/{name}/{new_run_id()}"
 
 
 _AUDIT_SCHEMA = "job string, stage string, rows bigint, recorded_at timestamp"
@@ -39,7 +43,7 @@ def record_counts(spark: SparkSession, job: str, counts: dict[str, int]) -> None
     """Append (job, stage, rows) lines to the workspace's audit table and the log."""
     now = datetime.now(timezone.utc)
     rows = [(job, stage, int(n), now) for stage, n in counts.items()]
-    spark.createDataFrame(rows, _AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workspace(spark)}/_audit")
+    append_entry(spark.createDataFrame(rows, _AUDIT_SCHEMA), f"{workspace(spark)}/_audit_log")
     log.info("%s: %s", job, counts)
 
 
@@ -56,7 +60,7 @@ def extract_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curate, replace the curated staging copy, record counts and the risk histogram."""
+    """Curate, write the curated staging copy, record counts and the risk histogram."""
     raw = jobs.raw_observations(spark, base_dir)
     path = _staging(spark, "curated_observations")
     staging.write_parquet(curate_observations_plan(raw), path)
@@ -75,7 +79,7 @@ def rejected_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the raw weather staging copy (with each fallback's failure text) and return it."""
+    """Write the raw weather staging copy (with each fallback's failure text) and return it."""
     path = _staging(spark, "raw_weather")
     staging.write_parquet(jobs.extracted_weather(spark, base_dir), path)
     current = spark.read.parquet(path)
@@ -83,8 +87,15 @@ def extract_current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return current.drop("falha")
 
 
+def parse_weather_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage every parsed attempt with the failure text of each fallback, and return the measures."""
+    path = _staging(spark, "parsed_responses")
+    staging.write_parquet(jobs.parsed_responses(spark, base_dir), path)
+    return spark.read.parquet(path).drop("falha")
+
+
 def curate_weather(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the curated weather staging copy and return it."""
+    """Write the curated weather staging copy and return it."""
     path = _staging(spark, "curated_weather")
     staging.write_parquet(jobs.curated_weather(spark, base_dir), path)
     return spark.read.schema(CURATED_WEATHER_SCHEMA).parquet(path)

@@ -8,7 +8,7 @@ write under the workspace folder (see ``firelake.settings``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from firelake.operators import sketches
 from firelake.operators.classifier import fire_probability
@@ -21,10 +21,10 @@ from firelake.functions.text import normalize_label
 from firelake.functions.times import utc_month
 from firelake.plans import reports, weather_reports
 from firelake.plans.curate import (
-    classify, complete, curate_observations, curate_weather, integer_column_problems,
+    classify, complete, curate_columns, curate_observations, curate_weather, integer_column_problems,
     rejected, risk_histogram,
 )
-from firelake.plans.load import conform_facts, conform_weather, fact_constraints
+from firelake.plans.load import conform_columns, conform_facts, conform_weather, fact_constraints
 from firelake.schemas import FLOAT_COLUMNS, IMPUTED_COLUMNS, RAW_COLUMNS
 from firelake.sources.observations import (
     OBSERVATIONS, RESPONSES, SITES, attempts, read_observations, read_raw_observations, read_responses,
@@ -53,6 +53,11 @@ def loaded_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_facts(curated(spark, base_dir))
 
 
+def loaded_columns(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the foco_queimada rows, computed with no more work than they need."""
+    return conform_columns(curate_columns(raw_observations(spark, base_dir), columns))
+
+
 def extracted_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_weather(sites(spark, base_dir), lookup_attempts(spark, base_dir))
 
@@ -148,31 +153,22 @@ def file_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("src_pos").alias("_lo"), F.max("src_pos").alias("_hi"),
         F.min("ingested_at").alias("_first"),
     )
-    files = per_month.groupBy("src_file").agg(
-        F.sum("_n").cast("long").alias("linhas"), F.min("_lo").alias("primeira_pos"),
-        F.max("_hi").alias("ultima_pos"), F.min("_first").alias("recebido_em"),
-        F.collect_list(F.struct("mes", "_n")).alias("_months"),
-    )
-    # At most one entry per calendar month value in each file's list.
-    late = F.aggregate(
-        F.col("_months"), F.lit(0).cast("long"),
-        lambda acc, m: acc + F.when(
-            m["mes"].isNotNull() & (m["mes"] != utc_month(F.col("recebido_em"))), m["_n"]
-        ).otherwise(0),
+    arrival = F.min("_first").over(Window.partitionBy("src_file"))
+    late = F.when(F.col("mes") != utc_month(F.col("_arrival")), F.col("_n")).otherwise(0)
+    files = per_month.withColumn("_arrival", arrival).groupBy("src_file").agg(
+        F.sum("_n").cast("long").alias("linhas"), F.min("_lo").alias("primeira_pos"), F.max("_hi").alias("ultima_pos"),
+        F.min("_first").alias("recebido_em"), F.sum(late).cast("long").alias("linhas_mes_diferente"),
     )
-    repeats = repeated_per_group(raw, "src_file")
-    out = files.join(repeats, "src_file", "left")
-    return out.select(
-        "src_file", "linhas", "primeira_pos", "ultima_pos", "recebido_em",
-        late.alias("linhas_mes_diferente"),
-        F.coalesce(F.col("linhas_repetidas"), F.lit(0)).cast("long").alias("linhas_repetidas"),
+    return files.join(repeated_per_group(raw, "src_file"), "src_file", "left").select(
+        *files.columns, F.coalesce(F.col("linhas_repetidas"), F.lit(0)).cast("long").alias("linhas_repetidas")
     )
 
 
 # Weather ---------------------------------------------------------------------
 
-def parse_weather_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather_reports.parse_weather_responses(lookup_attempts(spark, base_dir)).drop("falha")
+def parsed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every lookup attempt, parsed, with the failure text of each fallback."""
+    return weather_reports.parse_weather_responses(lookup_attempts(spark, base_dir))
 
 
 def build_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,47 +214,53 @@ def curate_weather_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reports over the loaded tables ---------------------------------------------
 
-def _facts_report(name: str):
+def _facts_report(name: str, columns: str):
+    """The report ``name`` over the named columns of the loaded rows."""
+
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return getattr(reports, name)(loaded_facts(spark, base_dir))
+        return getattr(reports, name)(loaded_columns(spark, base_dir, *columns.split()))
 
     job.__name__ = name
     job.__doc__ = getattr(reports, name).__doc__
     return job
 
 
-def _band_report(name: str):
+def _band_report(name: str, columns: str):
+    """The report ``name`` over the named columns of the loaded rows, and the loaded weather."""
+
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return getattr(reports, name)(loaded_facts(spark, base_dir), loaded_weather(spark, base_dir))
+        return getattr(reports, name)(loaded_columns(spark, base_dir, *columns.split()), loaded_weather(spark, base_dir))
 
     job.__name__ = name
     job.__doc__ = getattr(reports, name).__doc__
     return job
 
 
-monthly_fire_rate = _facts_report("monthly_fire_rate")
-land_cover_stats = _facts_report("land_cover_stats")
-season_comparison = _facts_report("season_comparison")
-top_fire_months = _facts_report("top_fire_months")
-risk_class_distribution = _facts_report("risk_class_distribution")
-critical_conditions = _facts_report("critical_conditions")
-critical_rows_by_cover = _facts_report("critical_rows_by_cover")
-monthly_land_cover_rate = _facts_report("monthly_land_cover_rate")
-latitude_band_fire_rate = _facts_report("latitude_band_fire_rate")
-risk_class_by_season = _facts_report("risk_class_by_season")
-land_cover_risk_mix = _facts_report("land_cover_risk_mix")
-monthly_risk_class_mix = _facts_report("monthly_risk_class_mix")
-conditions_by_fire_flag = _facts_report("conditions_by_fire_flag")
-fwi_histogram = _facts_report("fwi_histogram")
-ndvi_band_fire_rate = _facts_report("ndvi_band_fire_rate")
-altitude_band_fire_rate = _facts_report("altitude_band_fire_rate")
-dry_days_fire_rate = _facts_report("dry_days_fire_rate")
-top_fire_sites = _facts_report("top_fire_sites")
-risk_class_rounding_conflicts = _facts_report("risk_class_rounding_conflicts")
-weather_band_summary = _band_report("weather_band_summary")
-latitude_band_matches = _band_report("latitude_band_matches")
-current_weather_vs_history = _band_report("current_weather_vs_history")
-enrich_observations_with_weather = _band_report("enrich_observations_with_weather")
+monthly_fire_rate = _facts_report("monthly_fire_rate", "mes ocorrencia_foco")
+land_cover_stats = _facts_report("land_cover_stats", "tipo_cobertura temperatura_c umidade_relativa indice_fwi ocorrencia_foco")
+season_comparison = _facts_report("season_comparison", "mes temperatura_c dias_sem_chuva ocorrencia_foco")
+top_fire_months = _facts_report("top_fire_months", "mes ocorrencia_foco")
+risk_class_distribution = _facts_report("risk_class_distribution", "risco_classe indice_fwi")
+critical_conditions = _facts_report("critical_conditions", "foco_id tipo_cobertura temperatura_c umidade_relativa dias_sem_chuva indice_fwi risco_classe")
+critical_rows_by_cover = _facts_report("critical_rows_by_cover", "tipo_cobertura umidade_relativa dias_sem_chuva indice_fwi risco_classe ocorrencia_foco")
+monthly_land_cover_rate = _facts_report("monthly_land_cover_rate", "mes tipo_cobertura ocorrencia_foco")
+latitude_band_fire_rate = _facts_report("latitude_band_fire_rate", "latitude indice_fwi ocorrencia_foco")
+risk_class_by_season = _facts_report("risk_class_by_season", "mes risco_classe ocorrencia_foco")
+land_cover_risk_mix = _facts_report("land_cover_risk_mix", "tipo_cobertura risco_classe ocorrencia_foco")
+monthly_risk_class_mix = _facts_report("monthly_risk_class_mix", "mes risco_classe ocorrencia_foco")
+conditions_by_fire_flag = _facts_report("conditions_by_fire_flag", "ocorrencia_foco temperatura_c umidade_relativa velocidade_vento_kmh indice_fwi dias_sem_chuva ndvi")
+fwi_histogram = _facts_report("fwi_histogram", "indice_fwi ocorrencia_foco")
+ndvi_band_fire_rate = _facts_report("ndvi_band_fire_rate", "ndvi ocorrencia_foco")
+altitude_band_fire_rate = _facts_report("altitude_band_fire_rate", "altitude_m temperatura_c ocorrencia_foco")
+dry_days_fire_rate = _facts_report("dry_days_fire_rate", "dias_sem_chuva ocorrencia_foco")
+top_fire_sites = _facts_report("top_fire_sites", "latitude longitude ocorrencia_foco")
+risk_class_rounding_conflicts = _facts_report("risk_class_rounding_conflicts", "risco_classe indice_fwi")
+fire_weather_index_trend = _facts_report("fire_weather_index_trend", "tipo_cobertura mes indice_fwi ocorrencia_foco")
+site_fire_warning = _band_report("site_fire_warning", "latitude temperatura_c umidade_relativa ocorrencia_foco")
+weather_band_summary = _band_report("weather_band_summary", "latitude indice_fwi")
+latitude_band_matches = _band_report("latitude_band_matches", "latitude")
+current_weather_vs_history = _band_report("current_weather_vs_history", "latitude temperatura_c umidade_relativa")
+enrich_observations_with_weather = _band_report("enrich_observations_with_weather", "latitude foco_id indice_fwi ocorrencia_foco")
 
 
 def fwi_quartile_risk_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,17 +268,17 @@ def fwi_quartile_risk_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_sites(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_distinct_per_group(loaded_facts(spark, base_dir), "tipo_cobertura", ["latitude", "longitude"])
+    return sketches.approx_distinct_per_group(loaded_columns(spark, base_dir, "tipo_cobertura", "latitude", "longitude"), "tipo_cobertura", ["latitude", "longitude"])
 
 
 def fwi_quantiles_by_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_quantiles_per_group(
-        loaded_facts(spark, base_dir), "tipo_cobertura", "indice_fwi", [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"]
+        loaded_columns(spark, base_dir, "tipo_cobertura", "indice_fwi"), "tipo_cobertura", "indice_fwi", [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"]
     )
 
 
 def approx_heavy_fire_sites(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.heavy_groups(loaded_facts(spark, base_dir), ["latitude", "longitude"], "ocorrencia_foco", 0.01)
+    return sketches.heavy_groups(loaded_columns(spark, base_dir, "latitude", "longitude", "ocorrencia_foco"), ["latitude", "longitude"], "ocorrencia_foco", 0.01)
 
 
 def fire_occurrence_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ def conform_facts(curated: DataFrame, load_time: datetime | None = None) -> Data
     return conform(curated, FACT_TYPES, FACT_INTEGER_COLUMNS, "data_carga", load_time)
 
 
+def conform_columns(curated: DataFrame) -> DataFrame:
+    """The columns that ``curated`` has, as foco_queimada stores them."""
+    return conform(curated, [t for t in FACT_TYPES if t[0] in curated.columns], FACT_INTEGER_COLUMNS)
+
+
 def conform_weather(curated_weather: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """clima_atual rows: missing measures stored as NULL, never NaN."""
     cleaned = curated_weather.select(

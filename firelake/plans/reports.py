@@ -13,7 +13,7 @@ from firelake.functions.numeric import exact_mean, floor_band, percent, unscaled
 from firelake.functions.risk import classify_thresholds, season
 from firelake.operators.cleaning import exact_quantiles
 from firelake.operators.measures import share_of_total
-from firelake.operators.bands import small_side, with_band
+from firelake.operators.bands import with_band
 
 def _rows() -> F.Column:
     return F.count(F.lit(1))
@@ -89,8 +89,7 @@ def top_fire_months(facts: DataFrame, n: int = 5) -> DataFrame:
 def risk_class_distribution(facts: DataFrame) -> DataFrame:
     """Rows, share of all rows and mean FWI per risk class, largest first.
 
-    The grand total is summed from the grouped rows (one per class) and crossed
-    in as a one-row broadcast.
+    The grand total is summed over the grouped rows, one per class.
     """
     g = facts.groupBy("risco_classe").agg(_rows().alias("registros"), *_mean("indice_fwi", 1))
     return share_of_total(g, "registros").select(
@@ -181,14 +180,14 @@ def current_weather_vs_history(facts: DataFrame, weather: DataFrame) -> DataFram
 def enrich_observations_with_weather(facts: DataFrame, weather: DataFrame) -> DataFrame:
     """Each observation paired with every location in its band (row-level band join).
 
-    The location table is broadcast after a row-count check; beyond the limit
-    the join shuffles and adaptive execution splits a hot band.
+    Adaptive execution broadcasts the locations if they are small, and otherwise
+    splits a hot band.
     """
     locs = weather_locations(weather).select(
         "faixa", "clima_id", "regiao", F.col("temperatura_c").alias("temp_atual_api"), "fonte"
     )
     obs = fact_bands(facts).select("faixa", "foco_id", "indice_fwi", "ocorrencia_foco")
-    return obs.join(small_side(locs), "faixa").select(
+    return obs.join(locs, "faixa").select(
         "foco_id", "clima_id", "indice_fwi", "ocorrencia_foco", "regiao", "temp_atual_api", "fonte"
     )
 
@@ -200,6 +199,45 @@ def monthly_land_cover_rate(facts: DataFrame) -> DataFrame:
     )
 
 
+def fire_weather_index_trend(facts: DataFrame) -> DataFrame:
+    """Monthly mean FWI and fire rate per land cover, and their change since the month before.
+
+    Changes are taken between the rounded values. They are NULL where the cover has
+    no row for the month before; January has none, because rows carry no year.
+    """
+    g = _rate_report(facts, ["tipo_cobertura", "mes"], _mean("indice_fwi", 1)).withColumn("fwi_medio", _mean_value("indice_fwi", 1))
+    earlier = Window.partitionBy("tipo_cobertura").orderBy("mes")
+    follows = F.lag("mes").over(earlier) == F.col("mes") - 1
+    change = lambda c: F.when(follows, F.round(F.col(c) - F.lag(c).over(earlier), 1))
+    return g.select(
+        "tipo_cobertura", "mes", F.col("registros").cast("long"), "fwi_medio", change("fwi_medio").alias("fwi_variacao"),
+        "taxa_foco_pct", change("taxa_foco_pct").alias("taxa_variacao"),
+    )
+
+
+def site_fire_warning(facts: DataFrame, weather: DataFrame, max_temp_gap: float = 3.0, max_humidity_gap: float = 10.0) -> DataFrame:
+    """Locations ranked by how often fires occurred in their band under conditions like the current ones.
+
+    Observations are first counted per band and stored condition, so the join with
+    the locations never sees the rows of a hot band.
+    """
+    conditions = fact_bands(facts).groupBy("faixa", F.col("temperatura_c").alias("_t"), F.col("umidade_relativa").alias("_u")).agg(
+        _rows().alias("_n"), _fires().alias("_f")
+    )
+    locs = weather_locations(weather).select(
+        "clima_id", "regiao", F.col("temperatura_c").alias("temp_atual"), F.col("umidade_relativa").alias("umid_atual"), F.col("faixa").alias("_faixa")
+    )
+    alike = (
+        (F.col("faixa") == F.col("_faixa")) & (F.abs(F.col("_t") - F.col("temp_atual")) <= F.lit(str(max_temp_gap)).cast("decimal(5,1)"))
+        & (F.abs(F.col("_u") - F.col("umid_atual")) <= F.lit(str(max_humidity_gap)).cast("decimal(5,1)"))
+    )
+    g = locs.join(conditions, alike, "left").groupBy("clima_id", "regiao", "temp_atual", "umid_atual").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("observacoes"), F.coalesce(F.sum("_f"), F.lit(0)).cast("long").alias("focos")
+    ).withColumn("taxa_foco_pct", percent(F.col("focos"), F.col("observacoes")))
+    order = Window.orderBy(F.desc_nulls_last("taxa_foco_pct"), F.desc("focos"), F.asc("clima_id"))  # one row per location
+    return g.withColumn("prioridade", F.row_number().over(order))
+
+
 def latitude_band_fire_rate(facts: DataFrame) -> DataFrame:
     """Fire incidence and mean FWI per whole-degree latitude band."""
     g = _rate_report(fact_bands(facts).withColumnRenamed("faixa", "faixa_latitude"), ["faixa_latitude"], _mean("indice_fwi", 1))

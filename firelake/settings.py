@@ -62,6 +62,11 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def append_entry(rows, log: str) -> None:
+    """Add rows to a log as a folder of their own, so that writers never touch each other's files."""
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{log}/entry={new_run_id()}")
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

@@ -8,10 +8,9 @@ logged long after its reply arrives late. Two stateful jobs run on it:
   batch's changed sites are upserted into the current-weather table. An
   attempt that arrives after a newer one never wins the max, so late lines
   cannot replace fresher readings;
-* daily weather per site: repeated log lines are dropped in the state store
-  (identical copies share ``logged_at``, so a one-hour watermark holds both),
-  and each batch's successful readings are added to per-day partial sums,
-  keyed by the UTC day of the request, so late lines update their own day.
+* daily weather per site: each batch's successful readings are stored by the UTC
+  day of the request. Repeated log lines are dropped when a day is summed up, so
+  lines may arrive in any order and any delay and still count once, on their day.
 """
 
 from __future__ import annotations
@@ -79,39 +78,23 @@ def current_weather(spark: SparkSession, sites: DataFrame, out_root: str) -> Dat
 def start_daily_weather_stream(
     spark: SparkSession, landing_dir: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Per batch, add successful readings to per-(site, request day) partial sums."""
-    unique = (
-        _source(spark, landing_dir, files_per_trigger)
-        .withWatermark("logged_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["resp_id"])
-    )
+    """Per batch, store the successful readings by request day."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        ok = parse_attempts(batch).where(F.col("fonte") == SOURCE_OK)
-        sums = ok.groupBy("site_pos", utc_date("requested_at").alias("dia")).agg(
-            F.count(F.lit(1)).alias("leituras"),
-            F.sum("temperatura_c").alias("temp_soma"), F.count("temperatura_c").alias("temp_n"),
-            F.max("temperatura_c").alias("temp_max"), F.min("umidade_relativa").alias("umid_min"),
-            F.sum("precipitacao_mm").alias("precip_soma"), F.count("precipitacao_mm").alias("precip_n"),
-        )
-        sums.write.mode("overwrite").parquet(f"{out_root}/daily_sums/{BATCH}={batch_id}")
-
-    writer = unique.writeStream.foreachBatch(add).option("checkpointLocation", f"{out_root}/_checkpoint_daily")
+        ok = parse_attempts(batch).where(F.col("fonte") == SOURCE_OK).dropDuplicates(["resp_id"])
+        readings = ok.select("resp_id", "site_pos", *WEATHER_MEASURES, utc_date("requested_at").alias("dia"))
+        readings.write.mode("overwrite").partitionBy("dia").parquet(f"{out_root}/daily_readings/{BATCH}={batch_id}")
+
+    source = _source(spark, landing_dir, files_per_trigger)
+    writer = source.writeStream.foreachBatch(add).option("checkpointLocation", f"{out_root}/_checkpoint_daily")
     return _trigger(writer, available_now).start()
 
 
 def daily_site_weather(spark: SparkSession, out_root: str) -> DataFrame:
-    """Daily weather per site from the partial sums of all batches."""
-    sums = spark.read.parquet(f"{out_root}/daily_sums")
-    g = sums.groupBy("site_pos", "dia").agg(
-        F.sum("leituras").cast("long").alias("leituras"),
-        F.sum("temp_soma").alias("_ts"), F.sum("temp_n").alias("_tn"),
-        F.max("temp_max").alias("temp_max"), F.min("umid_min").alias("umid_min"),
-        F.sum("precip_soma").alias("_ps"), F.sum("precip_n").alias("_pn"),
-    )
-    return g.select(
-        "site_pos", "dia", "leituras",
-        F.when(F.col("_tn") > 0, F.col("_ts") / F.col("_tn")).alias("temp_media"),
-        "temp_max", "umid_min",
-        F.when(F.col("_pn") > 0, F.col("_ps")).alias("precip_total"),
+    """Daily weather per site from the readings of all batches, each attempt counted once."""
+    readings = spark.read.parquet(f"{out_root}/daily_readings").dropDuplicates(["dia", "resp_id"])
+    return readings.groupBy("site_pos", "dia").agg(
+        F.count(F.lit(1)).cast("long").alias("leituras"), F.avg("temperatura_c").alias("temp_media"),
+        F.max("temperatura_c").alias("temp_max"), F.min("umidade_relativa").alias("umid_min"),
+        F.sum("precipitacao_mm").alias("precip_total"),
     )

@@ -10,6 +10,7 @@ JOBS = {
     "curate_observations": jobs.curate_observations_job,
     "extract_current_weather": jobs.extract_current_weather_view,
     "curate_weather": jobs.curate_weather_view,
+    "parse_weather_responses": io_jobs.parse_weather_responses,
     "jdbc_report_query": io_jobs.jdbc_report_query,
 }
 

@@ -7,11 +7,11 @@ from tests.builders import reply, response, write_tables
 
 # Made-up site names and coordinates for the test.
 SITES = [
-    (1, "Amazonia (Manaus)", -3.10, -60.02),
-    (2, "Cerrado (Brasilia)", -15.78, -47.93),
-    (3, "Pantanal (Corumba)", -19.01, -57.65),
-    (4, "Caatinga (Petrolina)", -9.39, -40.50),
-    (5, "Mata Atlantica (Sao Paulo)", -23.55, -46.63),
+    (1, "Torre Azul", -4.25, -61.40),
+    (2, "Serra Clara", -14.60, -48.35),
+    (3, "Lagoa Funda", -18.70, -56.15),
+    (4, "Pedra Seca", -8.20, -41.75),
+    (5, "Vale Verde", -22.90, -45.10),
     (6, "Sem resposta", -12.50, -45.00),
     (7, "Corpo cortado", -1.0, -50.0),
     (8, "Erro do servidor", -2.0, -51.0),
@@ -68,7 +68,7 @@ def test_repeated_log_lines_count_once(spark, folder):
 def test_request_urls(spark, folder):
     urls = {r.site_pos: r.url for r in jobs.build_request_urls(spark, folder).collect()}
     assert urls[1] == (
-        "https://tempo.previsao.invalid/v1/forecast?latitude=-3.1&longitude=-60.02"
+        "https://tempo.previsao.invalid/v1/forecast?latitude=-4.25&longitude=-61.4"
         "&current=temperature_2m,relative_humidity_2m,wind_speed_10m,precipitation"
     )
     assert "latitude=-12.5&longitude=-45.0&" in urls[6]

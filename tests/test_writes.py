@@ -1,5 +1,7 @@
 """Staging round trips, the atomic two-table refresh and the JDBC load."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firelake.plans import io_jobs, jobs
@@ -90,6 +92,23 @@ def test_staged_jobs_write_and_return_their_copies(spark):
         assert_same_rows(spark_rows(staged(spark, base))[1], spark_rows(lazy(spark, base))[1], rel=0.0)
     from firelake.settings import workspace
 
-    audit = spark.read.parquet(f"{workspace(spark)}/_audit").where("job = 'curate_observations'").collect()
+    audit = spark.read.parquet(f"{workspace(spark)}/_audit_log").where("job = 'curate_observations'").collect()
     stages = {r.stage: r.rows for r in audit}
     assert stages["before_cleaning"] == 3000 and stages["after_cleaning"] == jobs.curated(spark, base).count()
+
+
+def test_csv_keeps_quotes(spark, scratch):
+    line = (1.0, 20.0, 50.0, 1.0, 0.0, 1.0, 0.5, 5.0, -10.0, -50.0, 10.0, 'a"b, "c"', 0.0)  # made up for the test
+    base = write_tables(spark, scratch, observation_rows([line]))
+    assert io_jobs.csv_staging_round_trip(spark, base).first()["tipo_cobertura"] == 'a"b, "c"'
+
+
+def test_jobs_that_write_can_run_together(spark, scratch):
+    """Each job returns its own rows, earlier results stay readable, and no commit is lost."""
+    line = (1.0, 20.0, 50.0, 1.0, 0.0, 1.0, 0.5, 5.0, -10.0, -50.0, 10.0, "teste", 0.0)  # made up for the test
+    inputs = [write_tables(spark, f"{scratch}/{n}", observation_rows([(*line[:-2], f"teste {i}", 0.0) for i in range(n)])) for n in (3, 7)] * 3
+    with ThreadPoolExecutor(6) as pool:
+        staged = list(pool.map(lambda base: io_jobs.extract_observation_files(spark, base), inputs))
+        list(pool.map(lambda i: RunStore(spark, scratch).commit(f"run-{i}", {"foco_queimada": i}), range(12)))
+    assert [df.count() for df in staged] == [3, 7] * 3
+    assert RunStore(spark, scratch).commits().select("run_id").distinct().count() == 12

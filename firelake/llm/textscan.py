@@ -44,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first n powers of the hash base, or of its inverse, modulo 2**64."""
     name = "inverse" if inverse else "base"
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(2 * SLICE_BYTES, n), pow(_BASE, -1, 2**64) if inverse else _BASE, dtype=np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)

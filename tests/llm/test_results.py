@@ -77,7 +77,7 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, folder, texts):
 
 def test_swaps_empty_a_sequence():
     assert len(packing.pack([6, 5, 4, 3, 2], 10)) == 2
-    assert len(packing._improve([[0, 1], [2, 3], [4]], [6, 2, 5, 3, 4], 10)) == 2
+    assert len(packing._improve([[0, 1], [2, 3], [4, 5]], [6, 2, 7, 1, 3, 1], 10)) == 2
 
 
 def test_similar_texts_match_brute_force(spark):

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,35 +31,43 @@ from firelake.settings import materialize
 LENGTH = 2048
 SEPARATOR = 0
 GROUP_PIECES = 50_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
 _SYMBOL = ~_PLAIN
 _SYMBOL[:33] = _SYMBOL[127:] = False
 
 
-class _Tokenize:
-    """Cuts texts into pieces of at most ``length`` ids; builds its tokenizer where it runs."""
+class WordIds(dict):
+    """Hash of a word to its ids, as bytes of unsigned 32-bit numbers; remembers up to CACHED_WORDS words."""
 
-    def __init__(self, definition: str, length: int):
-        self.definition, self.length = definition, length
-        self.tokenizer: Tokenizer | None = None
-        self.known: dict[int, list[int]] = {}
-
-    def word_ids(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
-        if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.encode_special_tokens = True
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+
+    def of(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        if len(self) > CACHED_WORDS:
+            self.clear()
         keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
+        new = [i for i, h in enumerate(keys) if h not in self]
         raw = data.tobytes()
         texts = [raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())]
         for i, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[keys[i]] = encoded.ids
-        return [self.known[h] for h in keys]
+            self[keys[i]] = array("I", encoded.ids).tobytes()
+        return [self[h] for h in keys]
+
+
+# Kept by a Python worker from task to task, since words repeat between them
+_word_ids = lru_cache(maxsize=1)(WordIds)
+
+
+class _Tokenize:
+    """Cuts texts into pieces of at most ``length`` ids."""
+
+    def __init__(self, definition: str, length: int):
+        self.definition, self.length = definition, length
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the separator, and where each text begins."""
@@ -70,9 +79,9 @@ class _Tokenize:
         bounds_moved = bounds + np.searchsorted(marks, bounds)
         found = words(moved, bounds_moved)
         _, place, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
-        each = self.word_ids(moved, found.hashes[place], found.starts[place], found.ends[place])
-        size = np.fromiter(map(len, each), dtype=np.int64, count=len(each))
-        flat = np.fromiter(chain.from_iterable(each), dtype=np.uint32, count=int(size.sum()))
+        each = _word_ids(self.definition).of(moved, found.hashes[place], found.starts[place], found.ends[place])
+        size = np.fromiter(map(len, each), dtype=np.int64, count=len(each)) // 4
+        flat = np.frombuffer(b"".join(each), dtype=np.uint32)
         own = size[inverse]
         before = np.concatenate([[0], np.cumsum(own)])
         offset = (np.cumsum(size) - size)[inverse] - before[:-1]

@@ -78,21 +78,26 @@ def _signature_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _run_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per text its distinct runs, ascending."""
     runs, owner = distinct(*windows(words(*utf8(batch.column("text"))), RUN))
-    return pa.record_batch({"member": batch.column("member"), "group": batch.column("group"), "runs": binaries(runs, np.searchsorted(owner, np.arange(batch.num_rows + 1)))})
+    return pa.record_batch({"member": batch.column("member"), "group": batch.column("group"), "blocks": batch.column("blocks"), "runs": binaries(runs, np.searchsorted(owner, np.arange(batch.num_rows + 1)))})
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Those rows of ``members`` (group, ...) that share their group, and in how many blocks it is dealt."""
+    sizes = members.groupBy("group").count().where("count > 1").select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    return members.join(sizes, "group")
 
 
 def _in_tiles(df: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to the tiles of ``df`` (group, member, ...); a member meets each other member of its group in one tile.
+    """Apply ``work`` to the tiles of ``df`` (group, blocks, member, ...); a member meets each other member of its group in one tile.
 
     ``work`` gets whole tiles, many at a time, sorted by tile; column ``side`` is 0 or 1 for
     the block a row comes from, or 2 if the tile compares a block with itself.
     """
-    sizes = df.groupBy("group").count().where("count > 1").select(F.col("group").alias("of_group"), F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(F.col("own"), other).alias("low"), F.greatest(F.col("own"), other).alias("high"), F.when(other == F.col("own"), 2).when(F.col("own") < other, 0).otherwise(1).alias("side")))
-    dealt = df.join(sizes, F.col("group") == F.col("of_group")).withColumn("own", own).withColumn("tile", F.explode(tiles)).select(
-        *df.columns, F.xxhash64("group", "tile.low", "tile.high").alias("key"), F.col("tile.side").alias("side"))
+    dealt = df.withColumn("own", own).withColumn("tile", F.explode(tiles)).select(
+        *[c for c in df.columns if c not in ("group", "blocks")], F.xxhash64("group", "tile.low", "tile.high").alias("key"), F.col("tile.side").alias("side"))
     return dealt.repartition("key").sortWithinPartitions("key", "member").mapInArrow(partial(_whole_tiles, work), schema)
 
 
@@ -208,14 +213,16 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, id_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
     signed = materialize(map_texts(texts, _signature_rows, "doc long, set long, signature binary, bands array<long>"), "signatures")
-    sets = signed.groupBy("set").agg(F.min("doc").alias("member"), F.count("*").alias("copies"))
-    firsts = signed.join(sets.select("member", F.col("set").alias("own_set")), (F.col("doc") == F.col("member")) & (F.col("set") == F.col("own_set"))).dropDuplicates(["member"])
-    banded = firsts.select("member", F.explode("bands").alias("group"))
-    shared = banded.groupBy("group").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low <> high").select("group")
-    candidates = firsts.select("member", "signature", F.explode("bands").alias("group")).join(shared, "group", "left_semi")
+    firsts = materialize(signed.groupBy("set").agg(
+        F.min("doc").alias("member"), F.count("*").alias("copies"), F.min_by("signature", "doc").alias("signature"), F.min_by("bands", "doc").alias("bands")), "sets")
+    sets = firsts.select("set", "member", "copies")
+    # Groups are found on hashes alone; signatures and texts are fetched for their members only.
+    candidates = _placed(firsts.select("set", F.explode("bands").alias("group"))).join(firsts.select("set", "member", "signature"), "set").drop("set")
     ties = connected(_in_tiles(candidates, partial(_candidate_rows, least_matches(threshold)), "a long, b long"))
-    grouped = texts.join(ties.select("node", F.col("root").alias("group")), F.col("doc") == F.col("node")).select(F.col("doc").alias("member"), "group", "text")
-    runs = map_texts(grouped, _run_rows, "member long, group long, runs binary").dropDuplicates(["member"])
+    members = _placed(ties.select(F.col("node").alias("member"), F.col("root").alias("group")))
+    # The members grow with the texts, so both sides are shuffled at every size.
+    grouped = texts.withColumnRenamed("doc", "member").join(members.hint("merge"), "member").dropDuplicates(["member"])
+    runs = map_texts(grouped.select("member", "group", "blocks", "text"), _run_rows, "member long, group long, blocks int, runs binary")
     links = materialize(_in_tiles(runs, partial(_link_rows, threshold), "member long, links long, tie long"), "links")
     counts = links.groupBy("member").agg(F.sum("links").alias("links"))
     roots = connected(links.where("member <> tie").select(F.col("tie").alias("a"), F.col("member").alias("b")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from firelake.functions.numeric import nan_to_null
-from firelake.schemas import FLOAT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RESPONSES_SCHEMA, SITES_SCHEMA
+from firelake.schemas import DATA_COLUMNS, FLOAT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RESPONSES_SCHEMA, SITES_SCHEMA
+from firelake.sources.staging import read_csv
 
 OBSERVATIONS = "fire_observations"
 SITES = "monitoring_sites"
@@ -34,6 +35,23 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return missing_tokens_to_null(read_raw_observations(spark, path))
 
 
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Observation lines from headed CSV files that hold the 13 data columns in any order.
+
+    ``src_pos`` numbers all lines from 1: files by modification time and path, lines as they
+    stand in their file. A file is read by one task, so its lines have consecutive ids there;
+    only one row per file is needed to place them.
+    """
+    data = T.StructType([f for f in RAW_SCHEMA.fields if f.name in DATA_COLUMNS])
+    lines = read_csv(spark, path, data, [
+        F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.monotonically_increasing_id().alias("line")])
+    files = lines.groupBy("src_file", "ingested_at").agg(F.min("line").alias("first"), F.count("*").alias("n"))
+    earlier = Window.orderBy("ingested_at", "src_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("src_file", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset"))
+    return lines.join(offsets, "src_file").withColumn("src_pos", F.col("line") + F.col("offset")).select(*RAW_COLUMNS)
+
+
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
     """Ordered monitoring sites that drive the current-weather lookup."""
     return spark.read.schema(SITES_SCHEMA).parquet(path).select(*SITES_SCHEMA.fieldNames())

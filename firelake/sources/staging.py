@@ -6,7 +6,9 @@ of text and is read back by header name, never by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -29,16 +31,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, extra: Sequence[Column] = ()) -> DataFrame:
     """Read headed CSV, bind columns by header name and cast to ``schema``.
 
     Fields are read as text first, so a numeric column holding a missing token
     is not misread; missing tokens and blanks become NULL for non-text columns,
     and an empty text field becomes NULL, as the source's own round trip does.
+    A file whose header differs from the first file's fails the read. ``extra``
+    columns may use the scan's ``_metadata``.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -63,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             cols.append(c.cast("double").cast(f.dataType).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
 
 
 def write_json(df: DataFrame, path: str) -> None:

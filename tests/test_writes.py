@@ -1,11 +1,14 @@
 """Staging round trips, the atomic two-table refresh and the JDBC load."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from firelake.plans import io_jobs, jobs
 from firelake.plans.refresh import RefreshRejected, refresh
+from firelake.schemas import DATA_COLUMNS
+from firelake.sources.observations import read_delivered_csv
 from firelake.sources.published import NoPublishedRun, RunStore
 from tests.builders import observation_rows, write_tables
 from tests.support import assert_same_rows, data_dir, spark_rows
@@ -112,3 +115,26 @@ def test_jobs_that_write_can_run_together(spark, scratch):
         list(pool.map(lambda i: RunStore(spark, scratch).commit(f"run-{i}", {"foco_queimada": i}), range(12)))
     assert [df.count() for df in staged] == [3, 7] * 3
     assert RunStore(spark, scratch).commits().select("run_id").distinct().count() == 12
+
+
+def test_delivered_csv_files_keep_their_line_order(spark, scratch):
+    raw = jobs.raw_observations(spark, data_dir("sf0.001")).orderBy("src_pos").toPandas()
+    columns = sorted(DATA_COLUMNS)
+    cuts = [0, 40, 1500, len(raw)]
+    for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+        path = f"{scratch}/entrega{i}.csv"
+        raw[columns].iloc[start:stop].to_csv(path, index=False)
+        os.utime(path, (1_780_000_000 + i, 1_780_000_000 + i))
+    read = read_delivered_csv(spark, scratch).orderBy("src_pos")
+    assert [r.src_pos for r in read.select("src_pos").collect()] == list(range(1, len(raw) + 1))
+    got = [tuple(r) for r in read.select(*columns).collect()]
+    expected = [tuple(None if v is None or v != v or v == "" else v for v in row) for row in raw[columns].itertuples(index=False)]
+    assert got == expected
+
+
+def test_delivered_csv_files_with_other_headers_fail(spark, scratch):
+    for name, columns in (("a", DATA_COLUMNS), ("b", DATA_COLUMNS[::-1])):
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write(",".join(columns) + "\n" + ",".join("1" for _ in columns) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_delivered_csv(spark, scratch).collect()

@@ -112,6 +112,14 @@ def test_paraphrased_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, "7"), (2, "7")}
 
 
+def test_passages_of_a_large_benchmark_are_found(spark):
+    items = [(i, prose(1000 + i, 38)) for i in range(1200)]
+    changed = lambda text: " ".join("anders" if k == 20 else w for k, w in enumerate(text.split()))
+    docs = [(i, prose(5000 + i, 13) + " " + (changed(text) if i % 2 else text) + " " + prose(9000 + i, 13)) for i, text in items]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(i, str(i)) for i, _ in items}
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Top</header><div class="side-bar menu"><a href=x>Home</a></div>
     <article><h1>Kopf &amp; Fuß</h1><p>Ein   Satz<br>mit <b>Wort</b>.<p>Kurz.<aside>Werbung</aside><script>"</p>"</script><p>Ende.<section id="comments"><p>Toll!</section></article>

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firelake.llm.textscan import Words, map_texts, mix, powers, utf8, words
+from firelake.llm.textscan import Words, map_texts, mix, powers, run_hashes, run_sums, utf8, words
 from firelake.settings import materialize
 
 MIN_WORDS = 8
@@ -55,30 +55,19 @@ def _lines(texts: pa.Array, min_words: int) -> _Lines:
     return _Lines(found, owner[first], before[first] - np.searchsorted(ends, bounds[owner[first]]), first, size)
 
 
-def _sums(found: Words) -> np.ndarray:
-    sums = np.zeros(len(found.hashes) + 1, dtype=np.uint64)
-    np.cumsum(found.hashes * powers(len(found.hashes)), out=sums[1:])
-    return sums
-
-
-def _span(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Hash of the words from start to stop, wherever they stand."""
-    return (sums[stop] - sums[start]) * powers(len(sums), inverse=True)[start]
-
-
 def _line_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     lines = _lines(batch.column("text"), min_words)
-    sums, stop = _sums(lines.found), lines.first + lines.size
+    sums, stop = run_sums(lines.found.hashes), lines.first + lines.size
     halves = []
     for length in (lines.size, lines.size - 1):  # a line one word shorter is cut at its own half
         half = length // 2
         tag = length.astype(np.uint64) * np.uint64(2)
-        halves += [mix(_span(sums, lines.first, lines.first + half) + tag), mix(_span(sums, stop - (length - half), stop) + tag + np.uint64(1))]
+        halves += [mix(run_hashes(sums, lines.first, lines.first + half) + tag), mix(run_hashes(sums, stop - (length - half), stop) + tag + np.uint64(1))]
     count = len(lines.first)
     keys = np.stack(halves, axis=1).reshape(-1).view(np.int64) if count else np.empty(0, dtype=np.int64)
     return pa.record_batch({
         "doc": batch.column("doc").take(pa.array(lines.owner)), "body": batch.column("body").take(pa.array(lines.owner)), "line": pa.array(lines.number.astype(np.int32)),
-        "hash": pa.array(mix(_span(sums, lines.first, stop)).view(np.int64)),
+        "hash": pa.array(mix(run_hashes(sums, lines.first, stop)).view(np.int64)),
         "halves": pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * 4), pa.array(keys))})
 
 
@@ -90,8 +79,8 @@ def _joined(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Per wanted line its own hash (gap -1), and its hash without each word (gap: the word's place)."""
     lines = _lines(batch.column("text"), min_words)
-    sums = _sums(lines.found)
-    whole = mix(_span(sums, lines.first, lines.first + lines.size)).view(np.int64)
+    sums = run_sums(lines.found.hashes)
+    whole = mix(run_hashes(sums, lines.first, lines.first + lines.size)).view(np.int64)
     wanted = batch.column("wanted")
     asked = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
     own = _joined(lines.owner, whole)
@@ -103,7 +92,7 @@ def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     gap = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
     word = first[line] + gap
     scale = powers(int(size.max(initial=0)) + 1)
-    cut = _span(sums, first[line], word) + _span(sums, word + 1, first[line] + size[line]) * scale[gap]
+    cut = run_hashes(sums, first[line], word) + run_hashes(sums, word + 1, first[line] + size[line]) * scale[gap]
     every = np.concatenate([np.arange(len(first)), line])
     return pa.record_batch({
         "variant": pa.array(np.concatenate([whole, mix(cut).view(np.int64)])), "gap": pa.array(np.concatenate([np.full(len(first), -1), gap]).astype(np.int32)),

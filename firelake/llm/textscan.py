@@ -89,6 +89,18 @@ def words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
+def run_sums(hashes: np.ndarray) -> np.ndarray:
+    """Running sums of word hashes, from which ``run_hashes`` takes the hash of any run."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers(len(hashes)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of the words from start to stop, wherever they stand."""
+    return (sums[stop] - sums[start]) * powers(len(sums), inverse=True)[start]
+
+
 def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the text each belongs to.
 

@@ -120,6 +120,13 @@ def test_passages_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(i, str(i)) for i, _ in items}
 
 
+def test_short_passages_are_found(spark):
+    items = [(n, " ".join(f"{w}{n}" for w in "wer hat im jahr den ersten brief an sie".split()[:n])) for n in range(1, 10)]
+    docs = [(n, prose(n, 200) + " " + text + " " + prose(50 + n, 200)) for n, text in items] + [(20, prose(60, 90) + " " + items[7][1].replace("jahr8", "mai") + " " + prose(61, 90)), (21, prose(62, 90) + " wer3 hat3 nie im3")]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, str(n)) for n, _ in items} | {(20, "8")}
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Top</header><div class="side-bar menu"><a href=x>Home</a></div>
     <article><h1>Kopf &amp; Fuß</h1><p>Ein   Satz<br>mit <b>Wort</b>.<p>Kurz.<aside>Werbung</aside><script>"</p>"</script><p>Ende.<section id="comments"><p>Toll!</section></article>

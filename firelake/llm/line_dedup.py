@@ -3,7 +3,8 @@
 Two lines are copies if they have the same words, up to case and white space, or if one
 word replaced, added or removed makes them so. The earliest copy stays: the one with the
 lowest document id, then the highest line. A line goes if any earlier line is its copy.
-Lines under ``min_words`` words always stay; they repeat in ordinary prose.
+Lines under ``min_words`` words go only if they have the same words as an earlier line: one
+edited word makes another statement of a short line. Lines without a word always stay.
 
 Exact copies are found by grouping line hashes. For edited copies, each line would emit
 all of its variants with one word deleted. Only a line that shares an exact half with
@@ -56,19 +57,22 @@ def _lines(texts: pa.Array, min_words: int) -> _Lines:
 
 
 def _line_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    lines = _lines(batch.column("text"), min_words)
+    """Every line with a word: its place, its hash and, from ``min_words`` words on, the hashes of its halves."""
+    lines = _lines(batch.column("text"), 1)
     sums, stop = run_sums(lines.found.hashes), lines.first + lines.size
+    long = lines.size >= min_words
+    first, end, size = lines.first[long], stop[long], lines.size[long]
     halves = []
-    for length in (lines.size, lines.size - 1):  # a line one word shorter is cut at its own half
+    for length in (size, size - 1):  # a line one word shorter is cut at its own half
         half = length // 2
         tag = length.astype(np.uint64) * np.uint64(2)
-        halves += [mix(run_hashes(sums, lines.first, lines.first + half) + tag), mix(run_hashes(sums, stop - (length - half), stop) + tag + np.uint64(1))]
-    count = len(lines.first)
-    keys = np.stack(halves, axis=1).reshape(-1).view(np.int64) if count else np.empty(0, dtype=np.int64)
+        halves += [mix(run_hashes(sums, first, first + half) + tag), mix(run_hashes(sums, end - (length - half), end) + tag + np.uint64(1))]
+    keys = np.stack(halves, axis=1).reshape(-1).view(np.int64) if len(first) else np.empty(0, dtype=np.int64)
+    bounds = np.concatenate([[0], np.cumsum(long * 4)]).astype(np.int32)
     return pa.record_batch({
         "doc": batch.column("doc").take(pa.array(lines.owner)), "body": batch.column("body").take(pa.array(lines.owner)), "line": pa.array(lines.number.astype(np.int32)),
         "hash": pa.array(mix(run_hashes(sums, lines.first, stop)).view(np.int64)),
-        "halves": pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * 4), pa.array(keys))})
+        "halves": pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys))})
 
 
 def _joined(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -101,7 +101,13 @@ def test_lines_with_one_edited_word_go(spark):
     docs = [(1, line), (2, line.replace("vier", "VIER")), (3, line.replace("vier", "elf")), (4, line + " zehn"), (5, line.replace("zwei ", "")), (6, line.replace("vier", "elf").replace("acht", "elf")), (7, "kurz\n" + line + "\nkurz")]
     got = {r.doc_id: r.text for r in line_dedup.remove_copies(spark.createDataFrame(docs, "doc_id long, text string")).select("row.doc_id", "text").collect()}
     # Document 6 differs by one word from document 3, which is earlier
-    assert got == {1: line, 2: "", 3: "", 4: "", 5: "", 6: "", 7: "kurz\nkurz"}
+    assert got == {1: line, 2: "", 3: "", 4: "", 5: "", 6: "", 7: "kurz"}
+
+
+def test_short_lines_go_if_they_are_exact_copies(spark):
+    docs = [(1, "Alle Rechte vorbehalten.\n\nEnde\n\nende"), (2, "alle  Rechte vorbehalten.\nKeine Rechte vorbehalten."), (3, "Neu\nEnde")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_copies(spark.createDataFrame(docs, "doc_id long, text string")).select("row.doc_id", "text").collect()}
+    assert got == {1: "Alle Rechte vorbehalten.\n\nEnde\n", 2: "Keine Rechte vorbehalten.", 3: "Neu"}
 
 
 def test_paraphrased_passages_are_found(spark):

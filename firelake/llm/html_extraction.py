@@ -2,7 +2,8 @@
 
 Markup is stripped into blocks, one line each. Lines in menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments are removed, and so are lines outside the
-article if the page marks one. A line weighs as many characters as it has outside links
+article if the page marks one. An element that holds most of the article's text outside links
+is never removed, whatever its name; without a marked article, most of the page's. A line weighs as many characters as it has outside links
 (in a marked article: all its characters). Weights are summed over sliding windows of
 lines. The text surges where the sum rises above ``surge`` (in a marked article: above
 zero) and dives where it falls to zero; the lines between the surge and the dive that
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -55,26 +57,53 @@ class Line(NamedTuple):
     marked: bool  # inside an element that marks the article
 
 
+class _Part:
+    """An open element that looks like a part of the page beside its article."""
+
+    def __init__(self, name: str, number: int, articles: list[int]):
+        self.name, self.number, self.articles, self.depth = name, number, articles, 1
+
+
+def _wrappers(found: list[tuple[str, int, tuple[int, ...], int]]) -> set[int]:
+    """Parts that hold most of the unlinked text of the article, or of a page that marks none."""
+    articles: Counter[int | None] = Counter()
+    for text, linked, _, article in found:
+        articles[article] += len(text) - linked
+    marked = [a for a in articles if a and articles[a]]
+    main = max(marked, key=lambda a: (articles[a], -a)) if marked else None
+    around = {p for _, _, parts, article in found if article == main for p in parts}
+    # A comment may be marked as an article too; then the text beside it is longer
+    if sum(len(text) - linked for text, linked, parts, article in found if not article and around.issuperset(parts)) > articles[main]:
+        main = None
+    held: Counter[int] = Counter()
+    for text, linked, parts, article in found:
+        if main is None or article == main:
+            held.update(dict.fromkeys(parts, len(text) - linked))
+    total = sum(articles.values()) if main is None else articles[main]
+    return {p for p, n in held.items() if 2 * n > total}
+
+
 def lines_of(page: str) -> list[Line]:
     """The lines of a page, in page order, with white space reduced and references decoded."""
     page = _HIDDEN.sub(" ", page)
-    lines: list[Line] = []
-    parts: list[str] = []
-    linked = article = position = 0
+    found: list[tuple[str, int, tuple[int, ...], int]] = []  # text, linked characters, parts and article around it
+    words: list[str] = []
+    linked = position = number = 0
     link = False
-    skipped, depth = "", 0
+    parts: list[_Part] = []
+    articles: list[int] = []
 
     def end_line() -> None:
         nonlocal linked
-        text = " ".join(references.unescape("".join(parts)).split())
+        text = " ".join(references.unescape("".join(words)).split())
         if text:
-            lines.append(Line(text, min(linked, len(text)), bool(skipped), article > 0))
-        parts.clear()
+            found.append((text, min(linked, len(text)), tuple(p.number for p in parts), articles[-1] if articles else 0))
+        words.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        parts.append(text)
+        words.append(text)
         linked += len(text) if link else 0
 
     for tag in _TAG.finditer(page):
@@ -85,29 +114,35 @@ def lines_of(page: str) -> list[Line]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name == "br":
-            parts.append(" ")
+            words.append(" ")
         elif name == "a":
             link = not closing
-        if skipped:
-            if name == skipped and not tag[3].endswith("/"):
-                depth += -1 if closing else 1
-                if not depth:
-                    end_line()
-                    skipped = ""
-            elif name in _BLOCKS:
-                end_line()
-            continue
         if name in _BLOCKS:
             end_line()
-        if not closing and name not in _VOID and _is_beside(name, tag[3]):
-            end_line()
-            skipped, depth = name, 1
+        if parts and not tag[3].endswith("/"):
+            for k, part in enumerate(parts):
+                if part.name == name:
+                    part.depth += -1 if closing else 1
+                    if not part.depth:
+                        end_line()
+                        articles = part.articles
+                        del parts[k:]
+                        break
+        if closing:
+            if name in ("article", "main") and articles:
+                articles = articles[:-1]
         elif name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
+            number += 1
+            articles = [*articles, number]
+        elif name not in _VOID and _is_beside(name, tag[3]):
+            end_line()
+            number += 1
+            parts.append(_Part(name, number, articles))
     if position < len(page):
         add(page[position:])
     end_line()
-    return lines
+    kept = _wrappers(found)
+    return [Line(text, linked, any(p not in kept for p in around), article > 0) for text, linked, around, article in found]
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:

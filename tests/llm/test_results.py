@@ -140,3 +140,13 @@ def test_main_text():
     assert html_extraction.main_text(page) == "Kopf & Fuß\nEin Satz mit Wort.\nKurz.\nEnde."
     plain = "<ul><li><a>Start</a><li><a>Hilfe</a></ul>" + "<p>" + "<p>".join([prose(1, 30), "Kurz.", prose(2, 30)]) + "<div><a>Weiter</a></div><div><a>Mehr</a></div><div><a>Noch mehr</a></div>"
     assert html_extraction.main_text(plain).split("\n")[-3:] == [prose(1, 30), "Kurz.", prose(2, 30)]
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "site-content has-sidebar", "elementor-widget-wrap widget"])
+def test_wrappers_of_the_article_stay(name):
+    text = prose(1, 40) + "\n" + prose(2, 30)
+    body = "<p>" + text.replace("\n", "<p>")
+    for inner in (body, f"<article>{body}</article>", f"<main>{body}</main>"):
+        page = f'<div class="{name}"><div class="sidebar"><p>Werbung</div>{inner}<div id="comments"><article>Toll!</article></div></div>'
+        assert html_extraction.main_text(page) == text
+    assert html_extraction.main_text(f'<main><div class="{name}">{body}</div></main>') == text

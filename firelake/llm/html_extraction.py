@@ -6,8 +6,8 @@ article if the page marks one. An element that holds most of the article's text
 is never removed, whatever its name; without a marked article, most of the page's. A line weighs as many characters as it has outside links
 (in a marked article: all its characters). Weights are summed over sliding windows of
 lines. The text surges where the sum rises above ``surge`` (in a marked article: above
-zero) and dives where it falls to zero; the lines between the surge and the dive that
-enclose the most text are the main text.
+zero) and dives where it falls to zero; the lines between each surge and its dive are the
+main text, in page order.
 
 Null or empty html gives an empty text.
 """
@@ -146,22 +146,24 @@ def lines_of(page: str) -> list[Line]:
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The lines between the surge and the dive that enclose the most text."""
+    """The lines between each surge and its dive."""
     lines = [x for x in lines_of(page or "") if not x.beside]
     if any(x.marked for x in lines):
         lines, surge = [x for x in lines if x.marked], 0
     weights = [len(x.text) if x.marked else len(x.text) - x.linked for x in lines]
     total = np.concatenate([[0], np.cumsum(weights + [0] * window)])
     sums = total[window:] - total[:-window]  # weight of the window that begins at each line
-    best, start = (0, 0, 0), None
+    kept: list[Line] = []
+    start = None
     for i in range(len(lines) + 1):
         if start is None and i < len(lines) and sums[i] > surge:
             start = i
         elif start is not None and (i == len(lines) or sums[i] == 0):
-            best, start = max(best, (int(total[i] - total[start]), -start, i)), None
-    if not best[0] and surge:
+            kept += lines[start:i]
+            start = None
+    if not kept and surge:
         return main_text(page, window, 0)
-    return "\n".join(x.text for x in lines[-best[1] : best[2]])
+    return "\n".join(x.text for x in kept)
 
 
 def _extract_rows(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -150,3 +150,10 @@ def test_wrappers_of_the_article_stay(name):
         page = f'<div class="{name}"><div class="sidebar"><p>Werbung</div>{inner}<div id="comments"><article>Toll!</article></div></div>'
         assert html_extraction.main_text(page) == text
     assert html_extraction.main_text(f'<main><div class="{name}">{body}</div></main>') == text
+
+
+def test_links_in_the_middle_of_an_article_do_not_end_it():
+    links = "".join(f"<li><a href=x>Mehr {i}</a>" for i in range(6))
+    page = f"<p>{prose(1, 40)}<ul>{links}</ul><p>{prose(2, 60)}<ul>{links}</ul><p>{prose(3, 30)}"
+    got = html_extraction.main_text(page).split("\n")
+    assert [x for x in got if not x.startswith("Mehr")] == [prose(1, 40), prose(2, 60), prose(3, 30)]

@@ -8,7 +8,8 @@ run empty or the fewest possible is reached. A group wastes less than a sequence
 out of thousands.
 
 Tokens are found word by word: no token spans white space, so each different word of a run
-of texts is tokenised once. Null text counts as empty: the separator alone.
+of texts is tokenised once. Texts that hold a special token of the tokenizer, such as an
+end mark, are tokenised whole. Null text counts as empty: the separator alone.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def of(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         if len(self) > CACHED_WORDS:
@@ -58,6 +59,17 @@ class WordIds(dict):
             self[keys[i]] = array("I", encoded.ids).tobytes()
         return [self[h] for h in keys]
 
+    def with_special(self, data: np.ndarray, bounds: np.ndarray) -> list[int]:
+        """Numbers of the texts in which a special token begins."""
+        raw, found = data.tobytes(), set()
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(bounds, at, "right")) - 1
+                found.add(text)
+                at = raw.find(token, int(bounds[text + 1]))
+        return sorted(found)
+
 
 # Kept by a Python worker from task to task, since words repeat between them
 _word_ids = lru_cache(maxsize=1)(WordIds)
@@ -79,7 +91,8 @@ class _Tokenize:
         bounds_moved = bounds + np.searchsorted(marks, bounds)
         found = words(moved, bounds_moved)
         _, place, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
-        each = _word_ids(self.definition).of(moved, found.hashes[place], found.starts[place], found.ends[place])
+        known = _word_ids(self.definition)
+        each = known.of(moved, found.hashes[place], found.starts[place], found.ends[place])
         size = np.fromiter(map(len, each), dtype=np.int64, count=len(each)) // 4
         flat = np.frombuffer(b"".join(each), dtype=np.uint32)
         own = size[inverse]
@@ -87,6 +100,12 @@ class _Tokenize:
         offset = (np.cumsum(size) - size)[inverse] - before[:-1]
         ids = flat[np.arange(before[-1]) + np.repeat(offset, own)]
         ends = before[found.first[1:]]
+        special = known.with_special(data, bounds)
+        if special:
+            runs = np.split(ids, ends[:-1])
+            for i in special:
+                runs[i] = np.array(known.tokenizer.encode(texts[i].as_py() or "", add_special_tokens=False).ids, dtype=np.uint32)
+            ids, ends = np.concatenate(runs), np.cumsum([len(r) for r in runs])
         return np.insert(ids, ends, SEPARATOR), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -62,7 +63,6 @@ def test_token_counts_match_the_tokenizer(spark, folder, texts):
 
 def test_packed_pieces_hold_the_tokenizers_ids(spark, folder, texts):
     tokenizer = Tokenizer.from_str(queries.tokenizer_definition())
-    tokenizer.encode_special_tokens = True
     rows = queries.packed_sequences(spark, folder).collect()
     for r in rows:
         ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], dtype="<u4")[r.start : r.start + r.length]
@@ -75,6 +75,15 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, folder, texts):
         assert place <= 2048
 
 
+def test_special_tokens_in_a_text_keep_their_id():
+    definition = queries.tokenizer_definition()
+    texts = ["eins zwei", "Ende<|endoftext|>Neu <|startoftext|>", None, "<|ENDOFTEXT|> drei", "vier"]  # made up for the test
+    ids, bounds = packing._Tokenize(definition, 2048).ids(pa.array(texts))
+    tokenizer = Tokenizer.from_str(definition)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert 49407 in ids
+
+
 def test_swaps_empty_a_sequence():
     assert len(packing.pack([6, 5, 4, 3, 2], 10)) == 2
     assert len(packing._improve([[0, 1], [2, 3], [4, 5]], [6, 2, 7, 1, 3, 1], 10)) == 2

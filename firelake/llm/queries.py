@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firelake.llm import (
     decontamination,
+    exact_copies,
+    hard_negatives,
     html_extraction,
     jaccard_join,
     language_id,
@@ -18,6 +20,8 @@ from firelake.llm import (
     quality_votes,
     token_counts,
     url_filter,
+    vectors,
+    whitening,
 )
 
 URL_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
@@ -99,3 +103,25 @@ def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFra
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in the training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_definition())
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of the documents with the same text is kept."""
+    return exact_copies.find_copies(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding, rounded to 64ths and whitened, one row for each component."""
+    vecs = _table(spark, folder, "embeddings").where(vectors.finite("embedding"))
+    whitened = whitening.whiten(vecs.select("vec_id", vectors.scaled("embedding", 64, 1_000_000).alias("x")))
+    values = whitened.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of"))
+    return values.select(
+        "row.vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh has a wrong label, as noisy data have."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    usable = _table(spark, folder, "embeddings").where(F.col("label").isNotNull() & vectors.finite("embedding"))
+    rows = usable.select("vec_id", label.alias("label"), vectors.scaled("embedding", 256).alias("x"))
+    return hard_negatives.mine(rows, rows.where("vec_id % 100 = 0"))

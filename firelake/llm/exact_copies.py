@@ -54,6 +54,7 @@ def find_copies(docs: DataFrame, identifier: Identifier = hashed) -> DataFrame:
     recipes = materialize(texts.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), F.sha2("text", 256).alias("text_sha256"),
         F.transform(chunks(F.col("text")), lambda chunk: identifier(chunk, seed)).alias("recipe")), "recipes")
-    groups = recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    # Groups are written before the join, so that Spark can split the rows of a large group between tasks.
+    groups = materialize(recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")), "groups")
     return recipes.join(groups, "recipe").select(
         "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256")

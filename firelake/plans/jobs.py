@@ -19,7 +19,7 @@ from firelake.operators.keys import assign_keys
 from firelake.operators.lookups import current_weather
 from firelake.functions.text import normalize_label
 from firelake.functions.times import utc_month
-from firelake.plans import reports, weather_reports
+from firelake.plans import field_reports, reports, weather_reports
 from firelake.plans.curate import (
     classify, complete, curate_columns, curate_observations, curate_weather, integer_column_problems,
     rejected, risk_histogram,
@@ -212,6 +212,17 @@ def curate_weather_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return curated_weather(spark, base_dir)
 
 
+# Reports over complete observations as delivered ------------------------------
+
+def weather_at_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_reports.weather_at_delivery(
+        drop_incomplete_observations(spark, base_dir), sites(spark, base_dir), parsed_responses(spark, base_dir))
+
+
+def fire_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_reports.fire_zones(complete(raw_observations(spark, base_dir)))
+
+
 # Reports over the loaded tables ---------------------------------------------
 
 def _facts_report(name: str, columns: str):

@@ -20,7 +20,7 @@ _WEATHER_ONLY = {
     "monthly_lookup_health", "reply_shape_profile", "lookup_latency_by_site", "late_weather_log_lines",
     "daily_site_weather",
 }
-_BOTH = {"weather_band_summary", "latitude_band_matches", "current_weather_vs_history", "enrich_observations_with_weather"}
+_BOTH = {"weather_band_summary", "latitude_band_matches", "current_weather_vs_history", "enrich_observations_with_weather", "weather_at_delivery"}
 _STANDALONE = {"build_request_urls", "duplicate_key_report", "missing_value_profile", "normalize_land_cover"}
 
 

@@ -9,20 +9,20 @@ from tests.builders import reply
 
 def fake_fetch(url, timeout):
     """Replies made up for the test, chosen by latitude."""
-    if "latitude=-4.2&" in url:
+    if "latitude=10.5&" in url:
         return 200, reply(31.2, 78, 6.5, 1.4)
-    if "latitude=-18.72&" in url:
+    if "latitude=11.0&" in url:
         raise TimeoutError("timed out")
-    if "latitude=-8.26&" in url:
+    if "latitude=11.5&" in url:
         return 200, reply(drop=("precipitation",))
-    if "latitude=-22.91&" in url:
+    if "latitude=12.0&" in url:
         return 503, "<html>busy</html>"
     return 200, "not json at all"
 
 
 def test_lookup_never_fails_and_keeps_every_location(spark):
     sites = spark.createDataFrame(
-        [(1, -4.20, -61.40), (2, -18.72, -56.15), (3, -8.26, -41.75), (4, -22.91, -45.10), (5, -1.0, -2.0)],
+        [(n, 10.0 + n / 2, -30.0) for n in range(1, 6)],
         "site_pos long, lat double, lon double",
     )
     requests = sites.withColumn("url", request_url(DEFAULT_FORECAST_URL, "lat", "lon")).withColumn("resp_id", sites.site_pos)

@@ -5,17 +5,8 @@ import pytest
 from firelake.plans import jobs
 from tests.builders import reply, response, write_tables
 
-# Made-up site names and coordinates for the test.
-SITES = [
-    (1, "Torre Azul", -4.25, -61.40),
-    (2, "Serra Clara", -14.60, -48.35),
-    (3, "Lagoa Funda", -18.70, -56.15),
-    (4, "Pedra Seca", -8.20, -41.75),
-    (5, "Vale Verde", -22.90, -45.10),
-    (6, "Sem resposta", -12.50, -45.00),
-    (7, "Corpo cortado", -1.0, -50.0),
-    (8, "Erro do servidor", -2.0, -51.0),
-]
+# Buoys made up for the test, along a line in the open sea.
+SITES = [(n, f"Boia {n}", 10.0 + n / 4, -30.0 - n / 2) for n in range(1, 9)]
 # Made-up replies; site 3 timed out, site 4 lacks a key, site 7's body is cut short.
 RESPONSES = [
     response(1, 1, body=reply(31.2, 78, 6.5, 1.4)),
@@ -68,10 +59,10 @@ def test_repeated_log_lines_count_once(spark, folder):
 def test_request_urls(spark, folder):
     urls = {r.site_pos: r.url for r in jobs.build_request_urls(spark, folder).collect()}
     assert urls[1] == (
-        "https://tempo.previsao.invalid/v1/forecast?latitude=-4.25&longitude=-61.4"
+        "https://tempo.previsao.invalid/v1/forecast?latitude=10.25&longitude=-30.5"
         "&current=temperature_2m,relative_humidity_2m,wind_speed_10m,precipitation"
     )
-    assert "latitude=-12.5&longitude=-45.0&" in urls[6]
+    assert "latitude=11.5&longitude=-33.0&" in urls[6]
 
 
 def test_plain_decimal_never_uses_exponents(spark):

@@ -69,7 +69,6 @@ def incremental_refresh(
     curated = materialize(curate_complete(all_rows, materialize_rows=False), "curated-observations")
     _check_zero(fact_constraints(curated), FACT_TABLE)
     _check_zero(weather_constraints(current_weather_rows), WEATHER_TABLE)
-    store.recreate(run_id)
     store.write(run_id, FACT_TABLE, conform_facts(curated, load_time))
     store.write(run_id, WEATHER_TABLE, conform_weather(current_weather_rows, load_time))
     facts = store.read_run(run_id, FACT_TABLE).count()

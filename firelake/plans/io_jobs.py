@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from firelake.plans import jobs
+from firelake.plans import jobs, published_reports
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
 from firelake.plans.curate import curate_observations as curate_observations_plan, rejected, risk_histogram
 from firelake.schemas import CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE
@@ -22,6 +22,7 @@ from firelake.sources import staging
 from firelake.sources.jdbc import (
     column_types, embedded_derby_url, jdbc_bulk_write, jdbc_query, jdbc_scan, lowercase_columns,
 )
+from firelake.sources.named_tables import configured_database, declared_columns, recreate_tables, tables_of_one_run
 from firelake.sources.published import RunStore
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ def json_staging_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, base_dir: str, **kwargs) -> tuple[RunStore, RefreshResult]:
     root = workspace(spark)
-    result = refresh(spark, base_dir, root, **kwargs)
+    result = refresh(spark, base_dir, root, database=configured_database(spark), **kwargs)
     log.info("refresh %s published: %s", result.run_id, result.counts)
     return RunStore(spark, root), result
 
@@ -141,6 +142,30 @@ def refresh_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_frame(spark, result.counts)
 
 
+def report_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, then run the seven reports on the tables named foco_queimada and clima_atual; one row per cell."""
+    _refresh(spark, base_dir, run_reports=False)
+    return published_reports.all_cells(*tables_of_one_run(spark, configured_database(spark)))
+
+
+def recreate_target_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop and create both published tables, and refresh them from the delivered tables.
+
+    Returns each declared column with its type, whether it is the key, and how many rows and how
+    many missing values it had right after the creation and has after the refresh.
+    """
+    database = configured_database(spark)
+    recreate_tables(spark, database, f"{workspace(spark)}/tables/{new_run_id()}")
+    created = {t: spark.table(f"`{database}`.`{t}`").count() for t in (FACT_TABLE, WEATHER_TABLE)}
+    _refresh(spark, base_dir, run_reports=False)
+    filled = []
+    for name, table in zip(created, tables_of_one_run(spark, database)):
+        counts = table.agg(F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+        columns = F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("nulos")) for c in table.columns])
+        filled.append(counts.select(F.lit(name).alias("tabela"), F.lit(created[name]).alias("linhas_criada"), F.col("rows").alias("linhas"), F.inline(columns)))
+    return declared_columns(spark, database).join(filled[0].unionAll(filled[1]), ["tabela", "coluna"])
+
+
 def resume_after_failed_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """A refresh that stops before its commit is never served; the rerun completes it.
 

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from firelake.functions.replies import reply_columns
 from firelake.schemas import SOURCE_FALLBACK, WEATHER_MEASURES
 
 
+def failure_text() -> Column:
+    """Why an attempt with ``fonte``, ``http_status`` and ``error`` fell back; NULL if it didn't."""
+    reason = F.coalesce(
+        F.col("error"),
+        F.when(F.col("http_status").isNull(), F.lit("no reply")),
+        F.concat(F.lit("unusable reply, HTTP "), F.col("http_status").cast("string")),
+    )
+    return F.when(F.col("fonte") == SOURCE_FALLBACK, reason)
+
+
 def parse_attempts(attempts: DataFrame) -> DataFrame:
     """Each attempt with its four measures, ``fonte`` and the failure text of a fallback."""
     parsed = attempts.select(
         "resp_id", "site_pos", "requested_at", *reply_columns("http_status", "body"),
         "http_status", "error",
     )
-    reason = F.coalesce(
-        F.col("error"),
-        F.when(F.col("http_status").isNull(), F.lit("no reply")),
-        F.concat(F.lit("unusable reply, HTTP "), F.col("http_status").cast("string")),
-    )
-    return parsed.withColumn("falha", F.when(F.col("fonte") == SOURCE_FALLBACK, reason)).drop("http_status", "error")
+    return parsed.withColumn("falha", failure_text()).drop("http_status", "error")
 
 
 def latest_attempts(attempts: DataFrame) -> DataFrame:

@@ -13,17 +13,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from firelake.functions.replies import reply_columns
+from firelake.functions.urls import request_url
+from firelake.operators.lookups import failure_text
 from firelake.plans import jobs, published_reports
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
 from firelake.plans.curate import curate_observations as curate_observations_plan, rejected, risk_histogram
-from firelake.schemas import CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE
+from firelake.schemas import (
+    CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, DEFAULT_FORECAST_URL, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE,
+)
 from firelake.settings import append_entry, materialize, new_run_id, workspace
 from firelake.sources import staging
 from firelake.sources.jdbc import (
     column_types, embedded_derby_url, jdbc_bulk_write, jdbc_query, jdbc_scan, lowercase_columns,
 )
 from firelake.sources.named_tables import configured_database, declared_columns, recreate_tables, tables_of_one_run
+from firelake.sources.observations import read_delivered_csv
 from firelake.sources.published import RunStore
+from firelake.sources.weather_api import Fetch, http_lookup, urlopen_fetch
 
 log = logging.getLogger(__name__)
 _DATABASE_SQL = Path(__file__).with_name("database_sql")
@@ -142,6 +149,31 @@ def refresh_and_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_frame(spark, result.counts)
 
 
+def refresh_from_csv(spark: SparkSession, files: str, base_dir: str) -> DataFrame:
+    """Refresh from the CSV files at ``files``, ordered by name, and return the published foco_queimada.
+
+    Sites and weather lookups come from the tables in ``base_dir``.
+    """
+    store, result = _refresh(spark, base_dir, run_reports=False, observations=read_delivered_csv(spark, files, by_name=True))
+    return store.read(FACT_TABLE, result.run_id)
+
+
+def refresh_with_live_weather(spark: SparkSession, base_dir: str, fetch: Fetch = urlopen_fetch, concurrency: int = 8) -> DataFrame:
+    """Refresh with current weather requested now, run the seven reports, and return the published clima_atual.
+
+    Every site is requested once. The replies are written, each fallback with its failure text,
+    before anything reads them, so reading the result sends no request. Bad and missing replies
+    leave their site without measures.
+    """
+    sites = jobs.sites(spark, base_dir).withColumn("resp_id", F.col("site_pos"))
+    requests = sites.select("resp_id", "site_pos", request_url(DEFAULT_FORECAST_URL, "lat", "lon").alias("url"))
+    replies = http_lookup(requests, fetch=fetch, concurrency=concurrency)
+    path = _staging(spark, "weather_replies")
+    staging.write_parquet(replies.withColumn("fonte", reply_columns()[-1]).withColumn("falha", failure_text()), path)
+    store, result = _refresh(spark, base_dir, run_reports=True, lookups=spark.read.parquet(path))
+    return store.read(WEATHER_TABLE, result.run_id)
+
+
 def report_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh, then run the seven reports on the tables named foco_queimada and clima_atual; one row per cell."""
     _refresh(spark, base_dir, run_reports=False)

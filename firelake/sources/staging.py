@@ -6,15 +6,16 @@ of text and is read back by header name, never by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, functions as F, types as T
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Tokens read from a CSV field as a missing value, as the pandas reader does.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "#N/A", "<NA>", "None", "n/a"]
+# Fields of a delivered CSV file that stand for a missing value, quoted or not.
+MISSING_TOKENS = [
+    "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -31,25 +32,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, extra: Sequence[Column] = ()) -> DataFrame:
-    """Read headed CSV, bind columns by header name and cast to ``schema``.
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reader of CSV files with quoted line breaks and padded text."""
+    return (
+        spark.read.option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", "\"")
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a staging copy in headed CSV, bind columns by header name and cast to ``schema``.
 
     Fields are read as text first, so a numeric column holding a missing token
     is not misread; missing tokens and blanks become NULL for non-text columns,
     and an empty text field becomes NULL, as the source's own round trip does.
-    A file whose header differs from the first file's fails the read. ``extra``
-    columns may use the scan's ``_metadata``.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", "\"")
-        .csv(path)
-    )
+    raw = csv_reader(spark).option("header", True).option("enforceSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")
@@ -68,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, extra: Sequen
             cols.append(c.cast("double").cast(f.dataType).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(*cols, *extra)
+    return raw.select(*cols)
 
 
 def write_json(df: DataFrame, path: str) -> None:

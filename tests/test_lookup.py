@@ -1,10 +1,15 @@
 """The live lookup keeps one row per location and never fails, whatever the reply."""
 
+import glob
+import uuid
+
 from firelake.functions.urls import request_url
 from firelake.operators.lookups import parse_attempts
+from firelake.plans import io_jobs
 from firelake.schemas import DEFAULT_FORECAST_URL
 from firelake.sources.weather_api import http_lookup
-from tests.builders import reply
+from firelake.settings import workspace
+from tests.builders import observation_rows, reply, write_tables
 
 
 def fake_fetch(url, timeout):
@@ -33,3 +38,29 @@ def test_lookup_never_fails_and_keeps_every_location(spark):
     assert [parsed[i].fonte for i in (2, 3, 4, 5)] == ["fallback"] * 4
     assert parsed[2].falha == "timed out"
     assert parsed[4].falha == "HTTP Error 503"
+
+
+class Counted:
+    """Answers as ``fake_fetch`` does and leaves one file for each request."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url, timeout):
+        open(f"{self.folder}/{uuid.uuid4()}.request", "x").close()
+        return fake_fetch(url, timeout)
+
+
+def test_refresh_requests_each_site_once(spark, scratch):
+    """Sites 1 and 6 share a place and a name; all are made up for the test."""
+    line = (1.0, 20.0, 50.0, 1.0, 0.0, 1.0, 0.5, 5.0, 11.0, -50.0, 10.0, "teste", 0.0)
+    sites = [(n, "Boia", 10.0 + n / 2 if n < 6 else 10.5, -30.0) for n in range(1, 7)]
+    base = write_tables(spark, f"{scratch}/tables", observation_rows([line]), sites=sites)
+    weather = io_jobs.refresh_with_live_weather(spark, base, fetch=Counted(scratch))
+    rows = [weather.orderBy("clima_id").collect() for _ in range(2)][1]
+    assert [(r.clima_id, r.fonte) for r in rows] == [(n, "open-meteo" if n in (1, 6) else "fallback") for n in range(1, 7)]
+    assert float(rows[5].temperatura_c) == 31.2 and rows[1].temperatura_c is None
+    assert len(glob.glob(f"{scratch}/*.request")) == 6
+    newest = max(glob.glob(f"{workspace(spark)}/staging/weather_replies/*"))
+    assert {r.site_pos: r.falha for r in spark.read.parquet(newest).collect()} == {
+        1: None, 2: "timed out", 3: "unusable reply, HTTP 200", 4: "HTTP Error 503", 5: "unusable reply, HTTP 200", 6: None}

@@ -132,9 +132,37 @@ def test_delivered_csv_files_keep_their_line_order(spark, scratch):
     assert got == expected
 
 
-def test_delivered_csv_files_with_other_headers_fail(spark, scratch):
-    for name, columns in (("a", DATA_COLUMNS), ("b", DATA_COLUMNS[::-1])):
-        with open(f"{scratch}/{name}.csv", "w") as out:
-            out.write(",".join(columns) + "\n" + ",".join("1" for _ in columns) + "\n")
-    with pytest.raises(Exception, match="header"):
+def write_file(folder, name, text):
+    with open(f"{folder}/{name}.csv", "w", newline="") as out:
+        out.write(text)
+
+
+def test_each_csv_file_has_its_own_column_order(spark, scratch):
+    """Values made up for the test; text keeps padding, quotes and line breaks, and missing tokens count in text too."""
+    covers = ["NA", '"NA"', "#N/A N/A", '""', "", '" mata\r\n"', '"a ""b"", c"', "na", "Null"]
+    row = {c: str(i) for i, c in enumerate(DATA_COLUMNS)}
+    lines = lambda names, values: "".join(",".join({**row, "tipo_cobertura": v, "ndvi": "-1.#IND"}[c] for c in names) + "\n" for v in values)
+    for n, (names, values) in enumerate([(DATA_COLUMNS, covers[:5]), (DATA_COLUMNS[::-1], covers[5:])]):
+        write_file(scratch, n, ",".join(names) + "\n" + lines(names, values))
+    write_file(scratch, "2", ",".join(DATA_COLUMNS) + "\n")
+    rows = read_delivered_csv(spark, scratch, by_name=True).orderBy("src_pos").collect()
+    assert [(r.src_pos, r.tipo_cobertura) for r in rows] == list(enumerate([None] * 5 + [" mata\r\n", 'a "b", c', "na", "Null"], 1))
+    assert {(r.mes, r.altitude_m, r.ocorrencia_foco, r.ndvi) for r in rows} == {(0.0, 10.0, 12.0, None)}
+
+
+def test_cutting_a_csv_file_changes_nothing(spark, scratch):
+    raw = jobs.raw_observations(spark, data_dir("sf0.001")).orderBy("src_pos").toPandas()[DATA_COLUMNS]
+    results = []
+    for n, cuts in enumerate([[0, 900, 3000], [0, 900, 901, 2000, 3000]]):
+        os.mkdir(f"{scratch}/{n}")
+        for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+            raw.iloc[start:stop].to_csv(f"{scratch}/{n}/{i}.csv", index=False, columns=DATA_COLUMNS[i:] + DATA_COLUMNS[:i])
+        results.append(spark_rows(io_jobs.refresh_from_csv(spark, f"{scratch}/{n}", data_dir("sf0.001")).drop("data_carga"))[1])
+    assert_same_rows(*results, rel=0.0)
+    assert_same_rows(results[0], spark_rows(jobs.loaded_facts(spark, data_dir("sf0.001")).drop("data_carga"))[1], rel=0.0)
+
+
+def test_csv_file_without_a_column_fails(spark, scratch):
+    write_file(scratch, "a", ",".join(DATA_COLUMNS[1:] + ["outra"]) + "\n" + ",".join("1" * 13) + "\n")
+    with pytest.raises(Exception, match="lacks columns in .*a.csv: mes"):
         read_delivered_csv(spark, scratch).collect()

@@ -2,10 +2,9 @@
 
 Documents are tokenised and end with the separator id. Only documents longer than a
 sequence are cut. Pieces are dealt at random into groups of bounded size, and each group is
-packed on its own: best-fit decreasing first, then a local search that moves and swaps
-pieces between underfull sequences so that the sum of squared fills rises, until sequences
-run empty or the fewest possible is reached. A group wastes less than a sequence or so,
-out of thousands.
+packed on its own: best-fit decreasing first, then a local search that moves pieces and swaps
+one for one or two for one between underfull sequences so that the sum of squared fills rises.
+Sequences run empty that way, until no exchange helps or the fewest possible is reached.
 
 Tokens are found word by word: no token spans white space, so each different word of a run
 of texts is tokenised once. Texts that hold a special token of the tokenizer, such as an
@@ -15,10 +14,12 @@ end mark, are tokenised whole. Null text counts as empty: the separator alone.
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from array import array
-from bisect import bisect_right
 from functools import lru_cache
+from heapq import heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ LENGTH = 2048
 SEPARATOR = 0
 GROUP_PIECES = 50_000
 CACHED_WORDS = 1_000_000
+PAIRED_PIECES = 12
+RESTARTS = 5
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
 _SYMBOL = ~_PLAIN
@@ -147,56 +150,102 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _improve(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 3) -> list[list[int]]:
-    """Empty the least filled bin by moves and swaps with other underfull bins; stop at one that ``passes`` rounds can't empty."""
-    fewest = -(-sum(lengths) // capacity)
+def _offers(pieces: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """Sizes that one or two pieces of a bin add up to, and the pieces for each; pairs are made of the bin's longest."""
+    single = {lengths[i]: (i,) for i in pieces}
+    some = pieces if len(pieces) <= PAIRED_PIECES else [single[s][0] for s in sorted(single)[-PAIRED_PIECES:]]
+    return {lengths[i] + lengths[j]: (i, j) for i, j in combinations(some, 2)} | single
+
+
+def _swap(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Move or swap pieces between underfull bins as long as that raises the sum of squared fills; leave out emptied bins."""
+    fewest, left = -(-sum(lengths) // capacity), len(bins)
     fill = [sum(lengths[i] for i in b) for b in bins]
-    underfull = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: (-fill[b], b))
-    left = len(bins)
-    while left > fewest and len(underfull) > 1:
-        source = underfull.pop()
-        offers = _offers(bins[source], lengths)
-        for _ in range(passes):
-            if not bins[source]:
-                break
-            for target in reversed(underfull):  # the most free room comes first
-                give, take = _exchange(offers, bins[target], lengths, capacity - fill[target])
-                if give:
-                    gain = sum(lengths[i] for i in give) - sum(lengths[i] for i in take)
-                    bins[source] = [i for i in bins[source] if i not in give] + take
-                    bins[target] = [i for i in bins[target] if i not in take] + give
-                    fill[source], fill[target] = fill[source] - gain, fill[target] + gain
-                    if not bins[source]:
-                        break
-                    offers = _offers(bins[source], lengths)
-        if bins[source]:
-            break
-        left -= 1
+    changes = [0] * len(bins)
+    offers: list[list[tuple]] = [[] for _ in range(capacity + 1)]  # by size, the least filled bin first
+    sizes = 0  # bit s is set if pieces of size s may be on offer
+
+    def offer(b: int) -> None:
+        nonlocal sizes
+        for size, pieces in _offers(bins[b], lengths).items():
+            heappush(offers[size], (fill[b], b, changes[b], pieces))
+            sizes |= 1 << size
+
+    def find(target: int) -> tuple[int, int, tuple[int, ...], tuple[int, ...]] | None:
+        """The exchange that fills the target most: its gain, the other bin, the pieces to take and those to give."""
+        nonlocal sizes
+        best = None
+        for given, give in [(0, ()), *{lengths[i]: (i,) for i in bins[target]}.items()]:
+            fitting = sizes & ((2 << (capacity - fill[target] + given)) - 1)
+            while fitting and (size := fitting.bit_length() - 1) - given > (best[0] if best else 0):
+                there, own = offers[size], None
+                while there and (there[0][2] != changes[there[0][1]] or there[0][1] == target):
+                    old = heappop(there)
+                    own = old if old[1] == target and old[2] == changes[target] else own
+                if there and size - given > there[0][0] - fill[target]:
+                    best = size - given, there[0][1], there[0][3], give
+                if own:
+                    heappush(there, own)
+                if not there:
+                    sizes ^= 1 << size
+                fitting ^= 1 << size
+        return best
+
+    underfull = [b for b in range(len(bins)) if fill[b] < capacity]
+    for b in underfull:
+        offer(b)
+    moved = True
+    while moved and left > fewest:
+        moved = False
+        for target in sorted(underfull, key=lambda b: (-fill[b], b)):
+            while bins[target] and fill[target] < capacity and left > fewest and (found := find(target)):
+                gain, source, take, give = found
+                bins[source] = [i for i in bins[source] if i not in take] + list(give)
+                bins[target] = [i for i in bins[target] if i not in give] + list(take)
+                fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
+                left -= not bins[source]
+                for b in (source, target):
+                    changes[b] += 1
+                    if bins[b] and fill[b] < capacity:
+                        offer(b)
     return [b for b in bins if b]
 
 
-def _offers(source: list[int], lengths: list[int]) -> tuple[list[int], list[list[int]]]:
-    """Sizes that one or two pieces of a bin can give away, ascending, and the pieces for each."""
-    by_size = {lengths[i] + lengths[j]: [i, j] for n, i in enumerate(source) for j in source[n + 1 :]}
-    by_size.update({lengths[i]: [i] for i in source})
-    sizes = sorted(by_size)
-    return sizes, [by_size[s] for s in sizes]
-
+def _next_fit(pieces: list[int], lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins filled one after the other, in the order given."""
+    bins, room = [], 0
+    for i in pieces:
+        if lengths[i] > room:
+            bins.append([])
+            room = capacity
+        bins[-1].append(i)
+        room -= lengths[i]
+    return bins
 
-def _exchange(offers: tuple[list[int], list[list[int]]], target: list[int], lengths: list[int], room: int) -> tuple[list[int], list[int]]:
-    """The move, one-for-one or two-for-one swap that fills the target most."""
-    sizes, pieces = offers
-    best, chosen = 0, ([], [])
-    for take, back in [([], 0), *(([j], lengths[j]) for j in target)]:
-        at = bisect_right(sizes, room + back) - 1
-        if at >= 0 and sizes[at] - back > best:
-            best, chosen = sizes[at] - back, (pieces[at], take)
-    return chosen
 
+def pack(lengths: list[int], capacity: int = LENGTH, restarts: int = RESTARTS) -> list[list[int]]:
+    """Piece numbers of each sequence, in order.
 
-def pack(lengths: list[int], capacity: int = LENGTH) -> list[list[int]]:
-    """Piece numbers of each sequence, in order."""
-    return _improve(_best_fit(lengths, capacity), lengths, capacity)
+    Where swaps get stuck, the underfull bins are mixed with as many full ones, dealt anew at
+    random and searched again, as long as that saves bins.
+    """
+    bins, rng = _swap(_best_fit(lengths, capacity), lengths, capacity), random.Random(7)
+    for _ in range(restarts):
+        full, underfull = [], []
+        for b in bins:
+            (underfull if sum(lengths[i] for i in b) < capacity else full).append(b)
+        if len(bins) * capacity - sum(lengths) < capacity:
+            break  # no fewer bins can hold the pieces
+        rng.shuffle(full)
+        mixed, rest = underfull + full[: len(underfull)], full[len(underfull) :]
+        pieces = [i for b in mixed for i in b]
+        rng.shuffle(pieces)
+        own = [lengths[i] for i in pieces]
+        found = _swap(_next_fit(range(len(own)), own, capacity), own, capacity)
+        if len(found) >= len(mixed):
+            break
+        bins = rest + [[pieces[k] for k in b] for b in found]
+    return bins
 
 
 def _pack_group(capacity: int, table: pa.Table) -> pa.Table:

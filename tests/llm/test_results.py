@@ -1,6 +1,7 @@
 """Results of the text operators against brute force, exact round trips and held-out labels."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -86,7 +87,40 @@ def test_special_tokens_in_a_text_keep_their_id():
 
 def test_swaps_empty_a_sequence():
     assert len(packing.pack([6, 5, 4, 3, 2], 10)) == 2
-    assert len(packing._improve([[0, 1], [2, 3], [4, 5]], [6, 2, 7, 1, 3, 1], 10)) == 2
+    assert len(packing._swap([[0, 1], [2, 3], [4, 5]], [6, 2, 7, 1, 3, 1], 10)) == 2
+
+
+def fewest_bins(lengths, capacity):
+    """By trying every way to place the pieces, one after the other."""
+    best = len(lengths)
+
+    def place(at, bins):
+        nonlocal best
+        if len(bins) >= best:
+            return
+        if at == len(lengths):
+            best = len(bins)
+            return
+        for i in range(len(bins)):
+            if bins[i] + lengths[at] <= capacity:
+                place(at + 1, [*bins[:i], bins[i] + lengths[at], *bins[i + 1 :]])
+        place(at + 1, [*bins, lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_number_of_sequences():
+    """The fewest possible for nearly all small cases, and close to the lower bound for many mid-length pieces."""
+    rng = random.Random(8)
+    cases = [[rng.randint(5, 60) for _ in range(9)] for _ in range(60)]
+    more = [len(packing.pack(c, 100)) - fewest_bins(sorted(c, reverse=True), 100) for c in cases]
+    assert min(more) == 0 and sum(more) <= 1
+    for seed in range(3):
+        lengths = [random.Random(seed * 10_000 + i).randint(400, 700) for i in range(1500)]
+        bins = packing.pack(lengths)
+        assert sorted(i for b in bins for i in b) == list(range(1500)) and max(sum(lengths[i] for i in b) for b in bins) <= 2048
+        assert len(bins) <= 1.025 * sum(lengths) / 2048
 
 
 def test_similar_texts_match_brute_force(spark):

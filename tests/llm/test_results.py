@@ -200,3 +200,29 @@ def test_links_in_the_middle_of_an_article_do_not_end_it():
     page = f"<p>{prose(1, 40)}<ul>{links}</ul><p>{prose(2, 60)}<ul>{links}</ul><p>{prose(3, 30)}"
     got = html_extraction.main_text(page).split("\n")
     assert [x for x in got if not x.startswith("Mehr")] == [prose(1, 40), prose(2, 60), prose(3, 30)]
+
+
+@pytest.mark.parametrize("part", [
+    '<h2 id="cookies">Kekse</h2>', '<section id="related-work">Andere Arbeiten.</section>', '<p data-id="share">Ein Satz.</p>', "<header><h1>Titel</h1></header>",
+    '<div id="cookies"><p>Wie man Kekse backt.</div>', '<section class="notices">Ein Aushang.</section>', "<h2><a href=x>Titel</a></h2>", "<p><a href=x>Quelle</a>"])
+def test_names_alone_do_not_remove_text_of_an_article(part):
+    """Made-up parts at the beginning, in the middle and at the end of an article."""
+    words = re.sub("<[^>]*>", "", part)
+    page = lambda *parts: html_extraction.main_text("<nav>Start</nav><article>" + "".join(parts) + "</article>")
+    assert page(part, "<p>Eins.", "<p>Zwei.") == words + "\nEins.\nZwei."
+    assert page("<p>Eins.</p>", part, "<p>Zwei.") == "Eins.\n" + words + "\nZwei."
+    assert page("<p>Eins.</p>", part) == "Eins.\n" + words
+
+
+def test_windows_drop_menus_in_a_marked_article():
+    links = "".join(f"<li><a href=x>Mehr {i}</a>" for i in range(3))
+    assert html_extraction.main_text(f"<article><ul>{links}</ul><p>Eins.<ul>{links}</ul><p>Zwei.<ul>{links}</ul></article>") == "Eins.\nZwei."
+
+
+def test_short_last_paragraph_after_links_stays():
+    links = "".join(f"<li><a href=x>Mehr {i}</a>" for i in range(6))
+    assert html_extraction.main_text(f"<ul>{links}</ul><p>{prose(1, 40)}<ul>{links}</ul><p>Ende.</p><ul>{links}</ul>") == prose(1, 40) + "\nEnde."
+
+
+def test_comments_in_markup_leave_no_space():
+    assert html_extraction.main_text("<p>Hi <!-- -->Bob<!-- -->!") == "Hi Bob!"

@@ -3,11 +3,11 @@
 Two lines are copies if they have the same words, up to case and white space, or if one
 word replaced, added or removed makes them so. The earliest copy stays: the one with the
 lowest document id, then the highest line. A line goes if any earlier line is its copy.
-Lines under ``min_words`` words go only if they have the same words as an earlier line: one
-edited word makes another statement of a short line. Lines without a word always stay.
+If both lines have less than ``min_words`` words, only the same words make a copy: one edited word
+makes another statement of a short line. Lines without a word always stay.
 
-Exact copies are found by grouping line hashes. For edited copies, each line would emit
-all of its variants with one word deleted. Only a line that shares an exact half with
+Exact copies are found by grouping line hashes. All that follows works with one row per
+different line. For edited copies, each line would emit all of its variants with one word deleted. Only a line that shares an exact half with
 another line can have an edited copy, so the halves are counted first and only such lines
 emit variants. The key of a variant holds the place of the deleted word: lines with equal
 keys differ in that word alone, and a variant that equals a whole line differs from it by
@@ -57,10 +57,10 @@ def _lines(texts: pa.Array, min_words: int) -> _Lines:
 
 
 def _line_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Every line with a word: its place, its hash and, from ``min_words`` words on, the hashes of its halves."""
+    """Every line with a word: its place, its hash and, if it is long enough for edited copies, the hashes of its halves."""
     lines = _lines(batch.column("text"), 1)
     sums, stop = run_sums(lines.found.hashes), lines.first + lines.size
-    long = lines.size >= min_words
+    long = lines.size >= min_words - 1
     first, end, size = lines.first[long], stop[long], lines.size[long]
     halves = []
     for length in (size, size - 1):  # a line one word shorter is cut at its own half
@@ -81,8 +81,8 @@ def _joined(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Per wanted line its own hash (gap -1), and its hash without each word (gap: the word's place)."""
-    lines = _lines(batch.column("text"), min_words)
+    """Per wanted line its own hash (gap -1) and, from ``min_words`` words on, its hash without each word (gap: the word's place)."""
+    lines = _lines(batch.column("text"), max(1, min_words - 1))
     sums = run_sums(lines.found.hashes)
     whole = mix(run_hashes(sums, lines.first, lines.first + lines.size)).view(np.int64)
     wanted = batch.column("wanted")
@@ -92,8 +92,9 @@ def _variant_rows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     keep = np.zeros(len(whole), dtype=bool)
     keep[earliest] = np.isin(own[earliest], _joined(asked, wanted.flatten().to_numpy()))
     first, size, whole = lines.first[keep], lines.size[keep], whole[keep]
-    line = np.repeat(np.arange(len(first)), size)
-    gap = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+    gaps = np.where(size >= min_words, size, 0)
+    line = np.repeat(np.arange(len(first)), gaps)
+    gap = np.arange(len(line)) - np.repeat(np.cumsum(gaps) - gaps, gaps)
     word = first[line] + gap
     scale = powers(int(size.max(initial=0)) + 1)
     cut = run_hashes(sums, first[line], word) + run_hashes(sums, word + 1, first[line] + size[line]) * scale[gap]
@@ -108,12 +109,12 @@ def _place() -> Column:
     return F.struct("doc", "line", "body")
 
 
-def _edited_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
-    """Hashes of the lines that differ by one word from an earlier line."""
-    halves = lines.select("hash", F.explode("halves").alias("half"))
+def _edited_copies(docs: DataFrame, kinds: DataFrame, min_words: int) -> DataFrame:
+    """Hashes of the lines that differ by one word from an earlier line; ``kinds`` has one row per different line."""
+    halves = kinds.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("half")
     near = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    first = materialize(lines.join(near, "hash", "left_semi").groupBy("hash").agg(F.min(_place()).alias("place")), "near_lines")
+    first = materialize(kinds.join(near, "hash", "left_semi").select("hash", F.col("least").alias("place")), "near_lines")
     wanted = first.groupBy(F.col("place.doc").alias("at_doc"), F.col("place.body").alias("at_body")).agg(F.collect_list("hash").alias("wanted"))
     texts = docs.join(wanted, (F.col("doc") == F.col("at_doc")) & (F.col("body") == F.col("at_body"))).select("text", "wanted")
     every = materialize(map_texts(texts, partial(_variant_rows, min_words), "variant long, gap int, hash long"), "line_variants")
@@ -132,9 +133,11 @@ def _edited_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFra
 def copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to remove from ``docs`` (doc, body, text): doc, body and an array of line numbers from 0."""
     lines = materialize(map_texts(docs, partial(_line_rows, min_words), "doc long, body long, line int, hash long, halves array<long>"), "lines")
-    edited = _edited_copies(docs, lines, min_words).select("hash", F.lit(None).cast("struct<doc:bigint,line:int,body:bigint>").alias("least"))
-    groups = lines.groupBy("hash").agg(F.min(_place()).alias("least"), F.max(_place()).alias("most")).where("least <> most").select("hash", "least")
-    copies = lines.select("hash", _place().alias("place")).join(groups.union(edited), "hash").where("least IS NULL OR least < place")
+    kinds = materialize(lines.groupBy("hash").agg(F.min(_place()).alias("least"), F.max(_place()).alias("most"), F.first("halves").alias("halves")), "different_lines")
+    edited = _edited_copies(docs, kinds, min_words).select("hash", F.lit(None).cast("struct<doc:bigint,line:int,body:bigint>").alias("least"))
+    # Written before the join, so that Spark can split the copies of a frequent line between tasks
+    groups = materialize(kinds.where("least <> most").select("hash", "least").union(edited), "copied_lines")
+    copies = lines.select("hash", _place().alias("place")).join(groups, "hash").where("least IS NULL OR least < place")
     return copies.groupBy("place.doc", "place.body").agg(F.collect_set("place.line").alias("lines"))
 
 

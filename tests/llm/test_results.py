@@ -153,6 +153,34 @@ def test_short_lines_go_if_they_are_exact_copies(spark):
     assert got == {1: "Alle Rechte vorbehalten.\n\nEnde\n", 2: "Keine Rechte vorbehalten.", 3: "Neu"}
 
 
+def test_line_dedup_matches_brute_force(spark):
+    """Lines of 5 to 11 words with few words to choose from, so that many differ by one word or none."""
+    rng = random.Random(12)
+    bases = [[rng.choice("abcd") + str(i % 3) for i in range(n)] for n in (5, 7, 8, 8, 9, 10, 11)]
+
+    def line():
+        words = list(rng.choice(bases))
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["x"], ["y"]])
+        return " ".join(words)
+
+    docs = [(i, "\n".join(line() for _ in range(rng.randint(0, 6)))) for i in range(60)]
+    near = lambda a, b: a == b or max(len(a), len(b)) >= 8 and abs(len(a) - len(b)) < 2 and any(
+        a[:i] + a[i + p :] == b[:i] + b[i + q :] for i in range(max(len(a), len(b))) for p, q in ((1, 1), (1, 0), (0, 1)))
+    seen, expected = [], {}
+    for i, text in docs:
+        kept = []
+        for x in text.split("\n"):
+            words = x.split()
+            if not (words and any(near(words, other) for other in seen)):
+                kept.append(x)
+            seen += [words] if words else []
+        expected[i] = "\n".join(kept)
+    got = line_dedup.remove_copies(spark.createDataFrame(docs, "doc_id long, text string")).select("row.doc_id", "text")
+    assert {r.doc_id: r.text for r in got.collect()} == expected
+
+
 def test_paraphrased_passages_are_found(spark):
     item = prose(20, 40)
     changed = [w if i % 8 else "anders" for i, w in enumerate(item.split())]

@@ -72,9 +72,9 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
 
 
 def fit(labelled: DataFrame, per_language: int = 300, clusters: int = 4) -> LanguageModel:
-    """Learn centroids from columns ``text`` and ``lang``; about ``per_language`` texts of each language are used."""
+    """Learn centroids from columns ``text`` and ``lang``; about ``per_language`` different texts of each language are used."""
     usable = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
     million = 1_000_000

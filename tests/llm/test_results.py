@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from firelake.llm import components, decontamination, html_extraction, jaccard_join, line_dedup, packing, quality_rules, queries, token_counts
+from firelake.llm import components, decontamination, html_extraction, jaccard_join, language_id, line_dedup, packing, quality_rules, queries, token_counts
 from tests.llm.builders import prose
 from tests.support import data_dir
 
@@ -202,6 +202,7 @@ def test_short_passages_are_found(spark):
     docs = [(n, prose(n, 200) + " " + text + " " + prose(50 + n, 200)) for n, text in items] + [(20, prose(60, 90) + " " + items[7][1].replace("jahr8", "mai") + " " + prose(61, 90)), (21, prose(62, 90) + " wer3 hat3 nie im3")]
     found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, str(n)) for n, _ in items} | {(20, "8")}
+    assert {r.item_id for r in found.where("short_item").collect()} == {"1", "2", "3", "4"}
 
 
 def test_main_text():
@@ -254,3 +255,10 @@ def test_short_last_paragraph_after_links_stays():
 
 def test_comments_in_markup_leave_no_space():
     assert html_extraction.main_text("<p>Hi <!-- -->Bob<!-- -->!") == "Hi Bob!"
+
+
+def test_copies_of_one_text_do_not_hide_its_language(spark):
+    docs = [(i, "die katze schläft auf der bank " + prose(i, 20), "de") for i in range(100)] + [(i, "the cat sleeps on the bench " + str(i), "en") for i in range(100, 300)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    copies = spark.range(60_000).selectExpr("id AS doc_id", "'immer derselbe satz' AS text", "'de' AS lang")
+    assert language_id.fit(df.union(copies), per_language=50).languages.count("de") > 1

@@ -28,15 +28,19 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of similar texts."""
+    """Keep the document with the lowest id of each class of similar texts.
+
+    Similarity links texts into classes, so the last of a chain goes even if it resembles only
+    the one before it.
+    """
     copies = jaccard_join.similar_texts(docs).where("class_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark; a few words that are common anyway are none."""
     found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where("NOT short_item").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

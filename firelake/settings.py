@@ -9,6 +9,9 @@ named by ``spark.checkpoint.dir``, falling back to the workspace when unset.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -62,9 +65,30 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_folders() -> Iterator[list[str]]:
+    """Collect the folders that jobs write meanwhile in this thread, in the order of writing."""
+    folders: list[str] = []
+    token = _written.set(folders)
+    try:
+        yield folders
+    finally:
+        _written.reset(token)
+
+
+def new_folder(path: str) -> str:
+    """Note that ``path`` is about to be written for the first time, and return it."""
+    if (folders := _written.get()) is not None:
+        folders.append(path)
+    return path
+
+
 def append_entry(rows, log: str) -> None:
     """Add rows to a log as a folder of their own, so that writers never touch each other's files."""
-    rows.coalesce(1).write.mode("errorifexists").parquet(f"{log}/entry={new_run_id()}")
+    rows.coalesce(1).write.mode("errorifexists").parquet(new_folder(f"{log}/entry={new_run_id()}"))
 
 
 def materialize(df, name: str):
@@ -75,6 +99,6 @@ def materialize(df, name: str):
     instead of recomputing it.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/{name}-{new_run_id()}"
+    path = new_folder(f"{checkpoint_root(spark)}/{name}-{new_run_id()}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

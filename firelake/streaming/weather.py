@@ -4,10 +4,12 @@ The log is read as a stream of files in ascending ``logged_at``, so a line
 logged long after its reply arrives late. Two stateful jobs run on it:
 
 * current weather per site: a streaming aggregation keeps, per site, the
-  attempt with the latest (requested_at, resp_id) in Spark's state store; each
-  batch's changed sites are upserted into the current-weather table. An
-  attempt that arrives after a newer one never wins the max, so late lines
-  cannot replace fresher readings;
+  attempt with the latest (requested_at, resp_id) in Spark's state store. After
+  each batch the table, one row per site, is written to a new folder; readers
+  take the newest complete one, so they never see half a change. The query
+  deletes its own older folders but the last few, which readers may still have
+  open. An attempt that arrives after a newer one never wins the max, so late
+  lines cannot replace fresher readings;
 * daily weather per site: each batch's successful readings are stored by the UTC
   day of the request. Repeated log lines are dropped when a day is summed up, so
   lines may arrive in any order and any delay and still count once, on their day.
@@ -22,8 +24,11 @@ from firelake.functions.replies import reply_columns
 from firelake.functions.times import utc_date
 from firelake.operators.lookups import parse_attempts
 from firelake.schemas import RESPONSES_SCHEMA, SOURCE_FALLBACK, SOURCE_OK, WEATHER_MEASURES
+from firelake.settings import new_run_id
+from firelake.sources.copies import delete_copy, newest_copy
 
 BATCH = "lote"
+KEPT_TABLES = 5
 
 
 def _source(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
@@ -37,38 +42,30 @@ def _trigger(writer, available_now: bool):
 def start_current_weather_stream(
     spark: SparkSession, landing_dir: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain each site's latest attempt; changed sites are written per batch."""
+    """Maintain the table of each site's latest attempt."""
     latest = _source(spark, landing_dir, files_per_trigger).groupBy("site_pos").agg(
         F.max(F.struct("requested_at", "resp_id", "http_status", "body", "error")).alias("_a")
     )
+    written: list[str] = []
 
-    def upsert(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.select("site_pos", "_a.*")
-        rows.write.mode("overwrite").parquet(f"{out_root}/site_updates/{BATCH}={batch_id}")
+    def replace(sites: DataFrame, batch_id: int) -> None:
+        path = f"{out_root}/current_sites/{batch_id:012d}-{new_run_id()}"
+        sites.select("site_pos", "_a.*").coalesce(1).write.mode("errorifexists").parquet(path)
+        written.append(path)
+        while len(written) > KEPT_TABLES:
+            delete_copy(spark, written.pop(0))
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option(
+    writer = latest.writeStream.outputMode("complete").foreachBatch(replace).option(
         "checkpointLocation", f"{out_root}/_checkpoint_current"
     )
     return _trigger(writer, available_now).start()
 
 
 def current_weather(spark: SparkSession, sites: DataFrame, out_root: str) -> DataFrame:
-    """The current-weather table: per site, the newest upserted attempt, parsed.
-
-    Updates hold at most one row per site per batch, so this reads a table
-    bounded by sites times batches.
-    """
-    try:
-        updates = spark.read.parquet(f"{out_root}/site_updates")
-        latest = updates.groupBy("site_pos").agg(
-            F.max(F.struct("requested_at", "resp_id", "http_status", "body", "error")).alias("_a")
-        ).select("site_pos", "_a.*")
-        parsed = latest.select("site_pos", *reply_columns("http_status", "body"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        parsed = spark.createDataFrame([], "site_pos bigint, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES) + ", fonte string")
-    joined = sites.join(parsed, "site_pos", "left")
+    """The newest current-weather table, parsed; sites without an attempt so far fall back."""
+    newest = newest_copy(spark, f"{out_root}/current_sites")
+    latest = spark.read.parquet(newest) if newest else spark.createDataFrame([], RESPONSES_SCHEMA)
+    joined = sites.join(latest.select("site_pos", *reply_columns("http_status", "body")), "site_pos", "left")
     return joined.select(
         "site_pos", "regiao", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), *WEATHER_MEASURES,
         F.coalesce(F.col("fonte"), F.lit(SOURCE_FALLBACK)).alias("fonte"),

@@ -95,3 +95,20 @@ def test_late_weather_lines_never_replace_newer_readings(spark, scratch):
     assert_same_rows(daily, spark_rows(jobs.daily_site_weather(spark, tables))[1])
     by_site = {r[0]: r for r in current}
     assert by_site[1][4] == 30.0
+
+
+def test_current_weather_keeps_few_files_and_readers_stay(spark, scratch):
+    """Twelve made-up batches of one attempt each; a table opened before the last ones stays readable."""
+    sites = [(1, "Boia 1", 10.0, -30.0)]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    opened = None
+    for n in range(12):
+        tables = write_tables(spark, f"{scratch}/tables{n}", sites=sites, responses=[response(n, 1, body=reply(float(n)), minutes=n if n != 7 else -9)])
+        spark.read.parquet(f"{tables}/weather_responses.parquet").coalesce(1).write.mode("append").parquet(landing)
+        if n in (5, 11):
+            weather_stream.start_current_weather_stream(spark, landing, out).awaitTermination()
+            table = weather_stream.current_weather(spark, spark.createDataFrame(sites, "site_pos long, regiao string, lat double, lon double"), out)
+            assert table.first().temperatura_c == n
+            opened = opened or table
+    assert opened.first().temperatura_c == 5
+    assert len(os.listdir(f"{out}/current_sites")) <= 2 * weather_stream.KEPT_TABLES

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from firelake.functions.text import normalize_label
+from firelake.settings import materialize
 from firelake.schemas import (
     IMPUTED_COLUMNS,
     INTEGER_COLUMNS,
@@ -15,6 +16,9 @@ from firelake.schemas import (
 )
 
 
+RANK_BUCKETS = 10_000
+
+
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Drop rows missing any required column (NaN must already be NULL)."""
     return df.na.drop(how="any", subset=list(required))
@@ -70,20 +74,20 @@ def _holds(start: str, end: str, rank: str) -> Column:
     return (F.col(start) <= F.col(rank)) & (F.col(rank) < F.col(end))
 
 
-def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Column]) -> DataFrame:
+def values_at_ranks(counts: DataFrame, cols: Sequence[str], ranks: dict[str, Column]) -> DataFrame:
     """Per column: the values at given 0-based ranks of its sorted non-NULL values.
 
-    ``ranks`` maps an output name to an expression of ``n`` (the column's count of
-    non-NULL values). Returns (coluna, n, nulls, <one column per rank>). The
-    work is distributed: value counts are aggregated per (column, value) with
-    map-side combine, ranks are located first among coarse buckets (the integer
-    part of the value) and only the buckets holding a wanted rank are ranked
-    value by value, so no task holds more than one bucket's distinct values.
+    ``counts`` is a stored table of ``value_counts_long``. ``ranks`` maps an output name to an
+    expression of ``n`` (the column's count of non-NULL values). Returns (coluna, n, nulls, <one
+    column per rank>). The work is distributed: ranks are located first among ``RANK_BUCKETS``
+    equal slices of a column's range, and only the slices holding a wanted rank are ranked value
+    by value, so no task holds more than one slice's distinct values.
     """
-    counts = value_counts_long(df, cols)
-    nulls = counts.where(F.col("v").isNull()).select("coluna", F.col("cnt").alias("_nulls"))
-    bucket = F.floor(F.greatest(F.least(F.col("v"), F.lit(1e15)), F.lit(-1e15)))
-    vals = counts.where(F.col("v").isNotNull()).select("coluna", "v", "cnt", bucket.alias("b"))
+    nulls = counts.where(F.col("v").isNull()).groupBy("coluna").agg(F.sum("cnt").alias("_nulls"))
+    present = counts.where(F.col("v").isNotNull())
+    ranges = present.groupBy("coluna").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))  # one row per column
+    slice_ = F.when(F.col("hi") > F.col("lo"), F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * RANK_BUCKETS)).otherwise(0)
+    vals = present.join(F.broadcast(ranges), "coluna").select("coluna", "v", "cnt", slice_.alias("b"))
     buckets = vals.groupBy("coluna", "b").agg(F.sum("cnt").alias("bc"))
     w = Window.partitionBy("coluna").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = F.sum("bc").over(w)
@@ -105,7 +109,7 @@ def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Column]
         F.max("n").alias("n"),
         *[F.max(F.when(_holds("start", "cum", f"_r_{name}"), F.col("v"))).alias(name) for name in ranks],
     )
-    names = df.sparkSession.range(1).select(
+    names = counts.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in cols])).alias("coluna")
     )
     out = names.join(picked, "coluna", "left").join(nulls, "coluna", "left")
@@ -118,14 +122,19 @@ def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Column]
 
 
 def median_table(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
-    """Exact median of each column's non-NULL values, and its number of NULLs.
+    """Exact median of each column's non-NULL values, and its number of NULLs; see ``median_of_counts``."""
+    return median_of_counts(materialize(value_counts_long(df, cols), "value_counts"), cols)
+
+
+def median_of_counts(counts: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
+    """Exact median of each column from a stored table of value counts.
 
     Returns (coluna, mediana, preenchidos, n). The median is interpolated: the
     mean of the two middle values when the count is even; NULL for a column
     without values. See ``values_at_ranks`` for how the work is distributed.
     """
     ranks = {"v1": F.floor((F.col("n") - 1) / 2), "v2": F.floor(F.col("n") / 2)}
-    t = values_at_ranks(df, cols, ranks)
+    t = values_at_ranks(counts, cols, ranks)
     return t.select(
         "coluna",
         ((F.col("v1") + F.col("v2")) / 2).alias("mediana"),
@@ -145,7 +154,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFram
         pos = F.lit(float(p)) * (F.col("n") - 1)
         ranks[f"lo{i}"] = F.floor(pos)
         ranks[f"hi{i}"] = F.ceil(pos)
-    t = values_at_ranks(df, [col], ranks)
+    t = values_at_ranks(materialize(value_counts_long(df, [col]), "value_counts"), [col], ranks)
     out = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)

@@ -69,13 +69,14 @@ def recreate_tables(spark: SparkSession, database: str, folder: str) -> None:
 
 
 def follow_newest_run(store: RunStore, database: str) -> str:
-    """Let both names stand for the newest committed run, and return its id.
+    """Let both names stand for the newest committed full refresh, and return its id.
 
+    A table's name has one folder, so it can't show what an incremental refresh has put together.
     Refreshes may end at the same time. Each looks at the commit log again after the change, so
     the last one to end leaves the newest run behind.
     """
     spark, run = store.spark, None
-    while run != (newest := store.latest_run()):
+    while run != (newest := store.latest_run(in_one_folder=True)):
         run = newest
         for table in TABLES:
             folder = store.table_path(run, table)

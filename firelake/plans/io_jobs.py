@@ -14,10 +14,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firelake.functions.replies import reply_columns
+from firelake.functions.times import utc_date
 from firelake.functions.urls import request_url
 from firelake.operators.lookups import failure_text
 from firelake.plans import jobs, published_reports
 from firelake.plans.refresh import RefreshResult, audit_frame, refresh
+from firelake.plans.withdraw import withdraw_files
 from firelake.plans.curate import curate_observations as curate_observations_plan, rejected, risk_histogram
 from firelake.schemas import (
     CURATED_SCHEMA, CURATED_WEATHER_SCHEMA, DEFAULT_FORECAST_URL, FACT_TABLE, FACT_TYPES, RAW_SCHEMA, WEATHER_TABLE,
@@ -174,6 +176,14 @@ def refresh_with_live_weather(spark: SparkSession, base_dir: str, fetch: Fetch =
     return store.read(WEATHER_TABLE, result.run_id)
 
 
+def withdraw_observation_files(spark: SparkSession, base_dir: str, month: str = "2026-06") -> DataFrame:
+    """Withdraw the files that began to arrive in ``month`` (UTC), and report every published line that this changes."""
+    raw = jobs.raw_observations(spark, base_dir)
+    arrivals = raw.groupBy("src_file").agg(F.min("ingested_at").alias("first"))
+    wrong = arrivals.where(F.date_format(utc_date("first"), "yyyy-MM") == month).select("src_file")
+    return withdraw_files(spark, base_dir, raw, wrong, workspace(spark), configured_database(spark))
+
+
 def report_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh, then run the seven reports on the tables named foco_queimada and clima_atual; one row per cell."""
     _refresh(spark, base_dir, run_reports=False)

@@ -24,6 +24,7 @@ from firelake.plans.curate import (
     classify, complete, curate_columns, curate_observations, curate_weather, integer_column_problems,
     rejected, risk_histogram,
 )
+from firelake.plans.fire_patterns import fire_condition_patterns as condition_patterns
 from firelake.plans.load import conform_columns, conform_facts, conform_weather, fact_constraints
 from firelake.schemas import FLOAT_COLUMNS, IMPUTED_COLUMNS, RAW_COLUMNS
 from firelake.sources.observations import (
@@ -274,6 +275,11 @@ current_weather_vs_history = _band_report("current_weather_vs_history", "latitud
 enrich_observations_with_weather = _band_report("enrich_observations_with_weather", "latitude foco_id indice_fwi ocorrencia_foco")
 
 
+def fire_condition_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = "mes tipo_cobertura risco_classe umidade_relativa dias_sem_chuva ocorrencia_foco"
+    return condition_patterns(loaded_columns(spark, base_dir, *columns.split()))
+
+
 def fwi_quartile_risk_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.fwi_quartile_risk_bands(curated(spark, base_dir))
 

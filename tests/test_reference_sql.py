@@ -22,7 +22,7 @@ NEEDS_LOAD = {
     "current_weather_vs_history", "enrich_observations_with_weather", "monthly_land_cover_rate",
     "latitude_band_fire_rate", "risk_class_by_season", "land_cover_risk_mix", "conditions_by_fire_flag",
     "fwi_histogram", "ndvi_band_fire_rate", "altitude_band_fire_rate", "dry_days_fire_rate", "top_fire_sites",
-    "risk_class_rounding_conflicts", "jdbc_report_query", "monthly_risk_class_mix",
+    "risk_class_rounding_conflicts", "jdbc_report_query", "monthly_risk_class_mix", "fire_condition_patterns",
 }
 # Sorted reports: the order is part of the result.
 ORDERED = {

@@ -1,29 +1,10 @@
-"""Grouped measures with the semantics the reports need beyond plain Spark calls.
-
-* exact means and rates of decimals, rounded once half away from zero;
-* shares of a grand total computed from grouped rows;
-* sorting with NULLs last ascending and first descending, as relational
-  databases order them, plus an explicit tie-breaker;
-* top-n groups and rows, planned by Spark as a distributed top-k.
-"""
+"""Value counts and shares of a grand total, computed from grouped rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, functions as F
-
-from firelake.functions.numeric import exact_mean, percent, unscaled
-
+from pyspark.sql import DataFrame, Window, functions as F
 
-def sort_key(col: str, descending: bool = False) -> Column:
-    """NULLs last ascending and first descending."""
-    return F.desc_nulls_first(col) if descending else F.asc_nulls_last(col)
-
-
-def sort_rows(df: DataFrame, key: str, descending: bool = False, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Sort by one column (or output alias), then by ``tie_breakers`` ascending."""
-    return df.orderBy(sort_key(key, descending), *[sort_key(t) for t in tie_breakers])
+from firelake.functions.numeric import percent
 
 
 def value_counts(df: DataFrame, col: str, name: str = "linhas") -> DataFrame:
@@ -34,36 +15,6 @@ def value_counts(df: DataFrame, col: str, name: str = "linhas") -> DataFrame:
     )
 
 
-def grouped_mean_and_rate(
-    df: DataFrame,
-    keys: Sequence[str | Column],
-    means: dict[str, tuple[str, int]] | None = None,
-    indicator: str | None = None,
-    rate_name: str = "taxa_foco_pct",
-    count_name: str = "registros",
-    scale: int = 1,
-) -> DataFrame:
-    """Per group: row count, exact rounded means of decimal columns, and the
-    percentage of rows whose 0/1 ``indicator`` is 1.
-
-    ``means`` maps an output name to (column, decimal scale of the column).
-    """
-    means = means or {}
-    aggs = [F.count(F.lit(1)).alias(count_name)]
-    for out, (col, s) in means.items():
-        aggs += [F.sum(unscaled(col, s)).alias(f"_s_{out}"), F.count(col).alias(f"_n_{out}")]
-    if indicator:
-        aggs.append(F.sum(indicator).alias("_ind"))
-    g = df.groupBy(*keys).agg(*aggs)
-    cols = [c for c in g.columns if not c.startswith("_") and c != count_name]
-    out = [*cols, F.col(count_name).cast("long").alias(count_name)]
-    for name, (_, s) in means.items():
-        out.append(exact_mean(F.col(f"_s_{name}"), F.col(f"_n_{name}"), s, scale).alias(name))
-    if indicator:
-        out.append(percent(F.col("_ind"), F.col(count_name), scale).alias(rate_name))
-    return g.select(*out)
-
-
 def share_of_total(grouped: DataFrame, count_col: str, name: str = "percentual", scale: int = 1) -> DataFrame:
     """Each group's ``count_col`` as a percentage of the grand total.
 
@@ -71,14 +22,3 @@ def share_of_total(grouped: DataFrame, count_col: str, name: str = "percentual",
     """
     total = F.sum(count_col).over(Window.partitionBy())
     return grouped.select("*", percent(F.col(count_col), total, scale).alias(name))
-
-
-def top_n_groups(df: DataFrame, key: str, measure: Column, name: str, n: int) -> DataFrame:
-    """The ``n`` groups with the largest ``measure``, ties by ``key`` ascending."""
-    g = df.groupBy(key).agg(measure.alias(name))
-    return g.orderBy(F.desc_nulls_last(name), F.asc_nulls_last(key)).limit(n)
-
-
-def top_n_rows(df: DataFrame, order: str, n: int, tie_breaker: str) -> DataFrame:
-    """The first ``n`` rows by ``order`` descending, ties by ``tie_breaker``; ties beyond n are not kept."""
-    return df.orderBy(F.desc_nulls_last(order), F.asc(tie_breaker)).limit(n)

@@ -1,23 +1,6 @@
-"""Generic measures: NULL ordering, exact rounding, shares and top-n with ties."""
+"""Shares of a total and value counts."""
 
-from firelake.operators.measures import (
-    grouped_mean_and_rate, share_of_total, sort_rows, top_n_groups, top_n_rows, value_counts,
-)
-from pyspark.sql import functions as F
-
-
-def test_sort_rows_puts_nulls_like_a_database(spark):
-    df = spark.createDataFrame([(1, 2.0), (2, None), (3, 1.0)], "k int, v double")
-    assert [r.k for r in sort_rows(df, "v").collect()] == [3, 1, 2]
-    assert [r.k for r in sort_rows(df, "v", descending=True).collect()] == [2, 1, 3]
-
-
-def test_grouped_mean_and_rate_round_once(spark):
-    rows = [("a", "0.1", 1)] * 10_000 + [("a", "0.0", 0)] * 10_001 + [("b", "28.75", 1)]
-    df = spark.createDataFrame(rows, "g string, t string, f int").select("g", F.col("t").cast("decimal(5,2)").alias("t"), "f")
-    got = {r.g: (r.registros, r.t_media, r.taxa_foco_pct) for r in grouped_mean_and_rate(df, ["g"], {"t_media": ("t", 2)}, "f").collect()}
-    assert got["a"] == (20_001, 0.0, 50.0)
-    assert got["b"] == (1, 28.8, 100.0)
+from firelake.operators.measures import share_of_total, value_counts
 
 
 def test_share_of_total_and_value_counts(spark):
@@ -25,10 +8,3 @@ def test_share_of_total_and_value_counts(spark):
     shares = {r.c: r.percentual for r in share_of_total(df.groupBy("c").count(), "count").collect()}
     assert shares == {"x": 50.0, "y": 25.0, None: 25.0}
     assert [(r.c, r.linhas) for r in value_counts(df, "c").collect()] == [("x", 2), ("y", 1)]
-
-
-def test_top_n_breaks_ties_explicitly(spark):
-    df = spark.createDataFrame([(m, 1) for m in (3, 1, 2, 5, 4)], "mes int, f int")
-    assert [r.mes for r in top_n_groups(df, "mes", F.sum("f"), "total", 3).collect()] == [1, 2, 3]
-    rows = spark.createDataFrame([(i, 9.0) for i in (5, 2, 7)] + [(1, 1.0)], "id int, v double")
-    assert [r.id for r in top_n_rows(rows, "v", 2, "id").collect()] == [2, 5]

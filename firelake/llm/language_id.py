@@ -7,6 +7,7 @@ that centroid is marked as rejected: its language is probably none of the learne
 
 The model is fitted on a bounded sample of distinct labelled texts (``per_language``).
 Null text and text without letters get language ``und`` and score 0.
+Repeated rows are each judged.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ Sequences run empty that way, until no exchange helps or the fewest possible is
 Tokens are found word by word: no token spans white space, so each different word of a run
 of texts is tokenised once. Texts that hold a special token of the tokenizer, such as an
 end mark, are tokenised whole. Null text counts as empty: the separator alone.
+Repeated rows are each packed.
 """
 
 from __future__ import annotations

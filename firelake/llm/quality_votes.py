@@ -8,6 +8,7 @@ both classes alike where they have enough) are sent to every task; each document
 compared with all of them, block by block, and its nearest ``neighbours`` vote with weights
 that fall with distance. Null text counts as empty; an empty text has a length class, so
 it is scored like any other.
+Repeated rows are each scored.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ equal scores the longest last piece wins, as in the usual unigram tokenizers. A
 that no piece covers counts as many tokens as it has UTF-8 bytes.
 
 Null and empty texts have no tokens.
+Repeated rows are each counted.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ for the trees, while the suffix statistics cover all of them.
 
 A null URL, or one without ``://``, has an empty host and path and is judged by the trees.
 Without examples of both verdicts, the one that exists (or allow) is given.
+Repeated rows are each judged.
 """
 
 from __future__ import annotations

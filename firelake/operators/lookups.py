@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from firelake.functions.replies import reply_columns
-from firelake.schemas import SOURCE_FALLBACK, WEATHER_MEASURES
+from firelake.schemas import SOURCE_FALLBACK, SOURCE_OK, WEATHER_MEASURES
 
 
 def failure_text() -> Column:
@@ -27,6 +27,14 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
     return parsed.withColumn("falha", failure_text()).drop("http_status", "error")
 
 
+def dry_readings(attempts: DataFrame, below: float = 30.0) -> DataFrame:
+    """Successful readings with a humidity, each as a run of one reading; ``seco`` if it is under ``below``."""
+    read = parse_attempts(attempts).where((F.col("fonte") == SOURCE_OK) & F.col("umidade_relativa").isNotNull())
+    return read.select(
+        "site_pos", F.col("requested_at").alias("inicio"), "resp_id", (F.col("umidade_relativa") < below).alias("seco"),
+        F.lit(1).cast("long").alias("leituras"), F.col("umidade_relativa").alias("umid_min"), F.col("temperatura_c").alias("temp_max"))
+
+
 def latest_attempts(attempts: DataFrame) -> DataFrame:
     """Per site, its attempt with the latest ``requested_at``, ties to the larger ``resp_id``.
 

@@ -16,10 +16,11 @@ from firelake.operators.cleaning import approx_median_table, median_table
 from firelake.operators.cleaning import drop_incomplete
 from firelake.operators.dedup import dedup_rows, repeated_per_group
 from firelake.operators.keys import assign_keys
-from firelake.operators.lookups import current_weather
+from firelake.operators.lookups import current_weather, dry_readings
+from firelake.operators.runs import dry_alerts, merge_runs
 from firelake.functions.text import normalize_label
-from firelake.functions.times import utc_month
-from firelake.plans import field_reports, reports, weather_reports
+from firelake.functions.times import utc_date, utc_month
+from firelake.plans import field_reports, reports, site_proposals, weather_reports
 from firelake.plans.curate import (
     classify, complete, curate_columns, curate_observations, curate_weather, integer_column_problems,
     rejected, risk_histogram,
@@ -205,6 +206,12 @@ def daily_site_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return weather_reports.daily_site_weather(weather_reports.parse_weather_responses(lookup_attempts(spark, base_dir)))
 
 
+def dry_air_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each time the air at a site was critically dry, from the first dry reading to the next normal one."""
+    readings = dry_readings(lookup_attempts(spark, base_dir)).withColumn("dia", utc_date("inicio"))
+    return dry_alerts(merge_runs(readings, "site_pos", "dia"))
+
+
 def extract_current_weather_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracted_weather(spark, base_dir).drop("falha")
 
@@ -224,6 +231,10 @@ def fire_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return field_reports.fire_zones(complete(raw_observations(spark, base_dir)))
 
 
+def propose_monitoring_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return site_proposals.propose_sites(complete(raw_observations(spark, base_dir)), sites(spark, base_dir))
+
+
 # Reports over the loaded tables ---------------------------------------------
 
 def _facts_report(name: str, columns: str):

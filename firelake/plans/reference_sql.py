@@ -18,7 +18,7 @@ _PRELUDES = {"observations": "observations_prelude.sql", "weather": "weather_pre
 _WEATHER_ONLY = {
     "parse_weather_responses", "extract_current_weather", "curate_weather", "lookup_failure_rate",
     "monthly_lookup_health", "reply_shape_profile", "lookup_latency_by_site", "late_weather_log_lines",
-    "daily_site_weather",
+    "daily_site_weather", "dry_air_alerts",
 }
 _BOTH = {"weather_band_summary", "latitude_band_matches", "current_weather_vs_history", "enrich_observations_with_weather", "weather_at_delivery"}
 _STANDALONE = {"build_request_urls", "duplicate_key_report", "missing_value_profile", "normalize_land_cover"}

@@ -31,11 +31,11 @@ BATCH = "lote"
 KEPT_TABLES = 5
 
 
-def _source(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
+def log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
     return spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
 
-def _trigger(writer, available_now: bool):
+def with_trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
@@ -43,7 +43,7 @@ def start_current_weather_stream(
     spark: SparkSession, landing_dir: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the table of each site's latest attempt."""
-    latest = _source(spark, landing_dir, files_per_trigger).groupBy("site_pos").agg(
+    latest = log_stream(spark, landing_dir, files_per_trigger).groupBy("site_pos").agg(
         F.max(F.struct("requested_at", "resp_id", "http_status", "body", "error")).alias("_a")
     )
     written: list[str] = []
@@ -58,7 +58,7 @@ def start_current_weather_stream(
     writer = latest.writeStream.outputMode("complete").foreachBatch(replace).option(
         "checkpointLocation", f"{out_root}/_checkpoint_current"
     )
-    return _trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def current_weather(spark: SparkSession, sites: DataFrame, out_root: str) -> DataFrame:
@@ -82,9 +82,9 @@ def start_daily_weather_stream(
         readings = ok.select("resp_id", "site_pos", *WEATHER_MEASURES, utc_date("requested_at").alias("dia"))
         readings.write.mode("overwrite").partitionBy("dia").parquet(f"{out_root}/daily_readings/{BATCH}={batch_id}")
 
-    source = _source(spark, landing_dir, files_per_trigger)
+    source = log_stream(spark, landing_dir, files_per_trigger)
     writer = source.writeStream.foreachBatch(add).option("checkpointLocation", f"{out_root}/_checkpoint_daily")
-    return _trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def daily_site_weather(spark: SparkSession, out_root: str) -> DataFrame:

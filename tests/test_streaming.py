@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import random
 
 from firelake.plans import jobs
+from firelake.streaming import dry_air
 from firelake.streaming import observations as obs_stream
 from firelake.streaming import weather as weather_stream
 from tests.builders import observation_rows, reply, response, write_tables
@@ -112,3 +114,19 @@ def test_current_weather_keeps_few_files_and_readers_stay(spark, scratch):
             opened = opened or table
     assert opened.first().temperatura_c == 5
     assert len(os.listdir(f"{out}/current_sites")) <= 2 * weather_stream.KEPT_TABLES
+
+
+def test_late_lines_correct_dry_air_alerts(spark, scratch):
+    """Made-up readings around midnight, logged in random order over several runs of the query."""
+    rng = random.Random(5)
+    log = [response(n, n % 2, body=reply(20.0 + n % 5, rng.choice([12, 25, 29.9, 30, 60, None])), minutes=60 * (n // 3)) for n in range(90)]
+    log += [response(90 + n, n % 2, status=500, minutes=60 * n) for n in range(5)] + log[:6]
+    rng.shuffle(log)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for n in range(4):
+        tables = write_tables(spark, f"{scratch}/tables{n}", responses=log[n::4])
+        spark.read.parquet(f"{tables}/weather_responses.parquet").coalesce(2).write.mode("append").parquet(landing)
+        dry_air.start_dry_air_stream(spark, landing, out).awaitTermination()
+        so_far = write_tables(spark, f"{scratch}/so_far{n}", responses=[line for m in range(n + 1) for line in log[m::4]])
+        assert_same_rows(spark_rows(dry_air.dry_air_alerts(spark, out))[1], spark_rows(jobs.dry_air_alerts(spark, so_far))[1])
+    assert dry_air.dry_air_alerts(spark, out).count() > 5

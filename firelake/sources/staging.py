@@ -18,11 +18,15 @@ MISSING_TOKENS = [
 ]
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of headed CSV files, keeping text exactly (quotes, padding, newlines)."""
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Overwrite a folder of headed CSV files, keeping text exactly (quotes, padding, newlines).
+
+    Quoted line breaks keep a reader from splitting a file, so ``rows_per_file`` bounds its tasks.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", _TS_FORMAT)
@@ -96,4 +100,4 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, multi_line:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite a Parquet staging copy."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")

@@ -3,13 +3,13 @@
 The log is read as a stream of files in ascending ``logged_at``, so a line
 logged long after its reply arrives late. Two stateful jobs run on it:
 
-* current weather per site: a streaming aggregation keeps, per site, the
-  attempt with the latest (requested_at, resp_id) in Spark's state store. After
-  each batch the table, one row per site, is written to a new folder; readers
-  take the newest complete one, so they never see half a change. The query
-  deletes its own older folders but the last few, which readers may still have
-  open. An attempt that arrives after a newer one never wins the max, so late
-  lines cannot replace fresher readings;
+* current weather per site: each batch merges its lines with the table that the
+  batch before it left, one row per site with the attempt of the latest
+  (requested_at, resp_id), and writes it to a new folder; readers take the newest
+  complete one, so they never see half a change. A batch repeated after a crash
+  starts from the same table. The query deletes its own older folders but the
+  last few, which readers may still have open. An attempt that arrives after a
+  newer one never wins the max, so late lines cannot replace fresher readings;
 * daily weather per site: each batch's successful readings are stored by the UTC
   day of the request. Repeated log lines are dropped when a day is summed up, so
   lines may arrive in any order and any delay and still count once, on their day.
@@ -43,21 +43,24 @@ def start_current_weather_stream(
     spark: SparkSession, landing_dir: str, out_root: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain the table of each site's latest attempt."""
-    latest = log_stream(spark, landing_dir, files_per_trigger).groupBy("site_pos").agg(
-        F.max(F.struct("requested_at", "resp_id", "http_status", "body", "error")).alias("_a")
-    )
+    attempt = ["requested_at", "resp_id", "http_status", "body", "error"]
     written: list[str] = []
 
-    def replace(sites: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines = batch.select("site_pos", *attempt)
+        before = newest_copy(session, f"{out_root}/current_sites", f"{batch_id:012d}")
+        if before:
+            lines = lines.unionByName(session.read.schema(lines.schema).parquet(before))
+        latest = lines.groupBy("site_pos").agg(F.max(F.struct(*attempt)).alias("_a"))
         path = f"{out_root}/current_sites/{batch_id:012d}-{new_run_id()}"
-        sites.select("site_pos", "_a.*").coalesce(1).write.mode("errorifexists").parquet(path)
+        latest.select("site_pos", "_a.*").write.mode("errorifexists").parquet(path)
         written.append(path)
         while len(written) > KEPT_TABLES:
-            delete_copy(spark, written.pop(0))
+            delete_copy(session, written.pop(0))
 
-    writer = latest.writeStream.outputMode("complete").foreachBatch(replace).option(
-        "checkpointLocation", f"{out_root}/_checkpoint_current"
-    )
+    source = log_stream(spark, landing_dir, files_per_trigger)
+    writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_root}/_checkpoint_current")
     return with_trigger(writer, available_now).start()
 
 

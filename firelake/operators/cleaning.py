@@ -77,15 +77,16 @@ def _holds(start: str, end: str, rank: str) -> Column:
 def values_at_ranks(counts: DataFrame, cols: Sequence[str], ranks: dict[str, Column]) -> DataFrame:
     """Per column: the values at given 0-based ranks of its sorted non-NULL values.
 
-    ``counts`` is a stored table of ``value_counts_long``. ``ranks`` maps an output name to an
-    expression of ``n`` (the column's count of non-NULL values). Returns (coluna, n, nulls, <one
+    ``counts`` is a stored table of (coluna, v, cnt), in which a value may stand more than once.
+    ``ranks`` maps an output name to an expression of ``n`` (the column's count of non-NULL values). Returns (coluna, n, nulls, <one
     column per rank>). The work is distributed: ranks are located first among ``RANK_BUCKETS``
     equal slices of a column's range, and only the slices holding a wanted rank are ranked value
     by value, so no task holds more than one slice's distinct values.
     """
-    nulls = counts.where(F.col("v").isNull()).groupBy("coluna").agg(F.sum("cnt").alias("_nulls"))
-    present = counts.where(F.col("v").isNotNull())
-    ranges = present.groupBy("coluna").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))  # one row per column
+    ranges = materialize(  # one row per column
+        counts.groupBy("coluna").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum(F.when(F.col("v").isNull(), F.col("cnt"))).alias("_nulls")),
+        "value-ranges")
+    nulls, present = ranges.select("coluna", "_nulls"), counts.where(F.col("v").isNotNull())
     slice_ = F.when(F.col("hi") > F.col("lo"), F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * RANK_BUCKETS)).otherwise(0)
     vals = present.join(F.broadcast(ranges), "coluna").select("coluna", "v", "cnt", slice_.alias("b"))
     buckets = vals.groupBy("coluna", "b").agg(F.sum("cnt").alias("bc"))
@@ -101,7 +102,7 @@ def values_at_ranks(counts: DataFrame, cols: Sequence[str], ranks: dict[str, Col
         wanted = cond if wanted is None else wanted | cond
     targets = buckets.where(wanted).select("coluna", "b", "before", "n", *rank_cols)
     # At most one bucket per wanted rank and column qualifies: a proven bound for the broadcast.
-    inner = vals.join(F.broadcast(targets), ["coluna", "b"])
+    inner = vals.join(F.broadcast(targets), ["coluna", "b"]).groupBy("coluna", "b", "v", "before", "n", *rank_cols).agg(F.sum("cnt").alias("cnt"))
     wv = Window.partitionBy("coluna", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("before") + F.sum("cnt").over(wv)
     inner = inner.select("*", running.alias("cum")).select("*", (F.col("cum") - F.col("cnt")).alias("start"))
@@ -126,8 +127,13 @@ def median_table(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFr
     return median_of_counts(materialize(value_counts_long(df, cols), "value_counts"), cols)
 
 
+def median_of_stored(df: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
+    """``median_table`` for stored rows: they are read several times, but their distinct values aren't shuffled."""
+    return median_of_counts(_long_values(df, cols).withColumn("cnt", F.lit(1)), cols)
+
+
 def median_of_counts(counts: DataFrame, cols: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
-    """Exact median of each column from a stored table of value counts.
+    """Exact median of each column from a stored table of value counts (see ``values_at_ranks``).
 
     Returns (coluna, mediana, preenchidos, n). The median is interpolated: the
     mean of the two middle values when the count is even; NULL for a column

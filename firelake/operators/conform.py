@@ -79,10 +79,20 @@ def too_long_flag(types: Sequence[tuple[str, str]]) -> Column:
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """One-row table: number of rows whose ``key`` is NULL or shared with another row."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    bad = F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0)
-    return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("long").alias("linhas"))
+    """One-row table: number of rows whose ``key``, a whole number, is NULL or shared with another row.
+
+    64 successive keys share a word with a bit for each. Only where a word has more rows than bits
+    are keys counted one by one, so that sound keys are hardly shuffled.
+    """
+    word, block = F.floor(F.col(key) / 64).cast("long"), F.floor(F.col(key) / 1_000_000).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.col(key), F.lit(64)).cast("int"))
+    keys = df.select(key).where(F.col(key).isNotNull())
+    words = keys.groupBy(block.alias("_block"), word.alias("_word")).agg(F.count(F.lit(1)).alias("_n"), F.bit_or(bit).alias("_bits"))
+    crowded = words.where(F.col("_n") > F.bit_count("_bits")).select("_block").distinct()
+    per_key = keys.withColumn("_block", block).join(F.broadcast(crowded), "_block", "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    shared = per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_shared"))
+    missing = df.agg(F.count_if(F.col(key).isNull()).alias("_missing"))
+    return shared.crossJoin(missing).select((F.col("_shared") + F.col("_missing")).cast("long").alias("linhas"))
 
 
 def constraint_counts(df: DataFrame, types: Sequence[tuple[str, str]], key: str) -> DataFrame:

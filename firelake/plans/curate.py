@@ -16,6 +16,7 @@ from firelake.operators.cleaning import (
     drop_incomplete,
     impute_with,
     integer_problems,
+    median_of_stored,
     median_table,
     normalize_text,
     require_integers,
@@ -69,7 +70,7 @@ def curate_complete(rows: DataFrame, materialize_rows: bool = True) -> DataFrame
     if materialize_rows:
         rows = materialize(rows, "typed-observations")
     keyed = assign_keys_to_stored(rows, "foco_id", "src_pos")
-    imputed = impute_with(keyed, median_table(rows, IMPUTED_COLUMNS), IMPUTED_COLUMNS)
+    imputed = impute_with(keyed, median_of_stored(rows, IMPUTED_COLUMNS), IMPUTED_COLUMNS)
     return classify(imputed).select(*CURATED_SCHEMA.fieldNames())
 
 

@@ -2,17 +2,25 @@
 
 import os
 import random
+from collections import Counter
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from firelake.operators import classifier
+from firelake.operators import classifier, dedup
+from firelake.operators.cleaning import median_of_stored, median_table
+from firelake.operators.conform import key_violations
 from firelake.operators.dedup import repeated_lines, with_first_position
 from firelake.operators.keys import assign_keys, assign_keys_to_stored
-from firelake.plans import jobs
-from firelake.settings import materialize
+from firelake.plans import incremental, jobs
+from firelake.plans.curate import complete, curate_complete
+from firelake.plans.refresh import refresh
+from firelake.schemas import DATA_COLUMNS, RAW_SCHEMA
+from firelake.settings import materialize, written_folders
 from firelake.sources import staging
+from firelake.sources.observations import read_delivered_csv
 from firelake.streaming import weather as weather_stream
-from tests.builders import reply, response, write_tables
+from tests.builders import observation_rows, reply, response, write_tables
 from tests.support import assert_same_rows, data_dir, spark_rows
 
 
@@ -55,3 +63,20 @@ def test_current_weather_stream_keeps_no_state_beside_its_table(spark, scratch):
     tables = write_tables(spark, f"{scratch}/tables", responses=[response(1, 1, body=reply(20.0))])
     weather_stream.start_current_weather_stream(spark, f"{tables}/weather_responses.parquet", f"{scratch}/out").awaitTermination()
     assert not os.path.exists(f"{scratch}/out/_checkpoint_current/state")
+
+
+def test_curation_of_stored_rows_shuffles_no_distinct_values(spark):
+    rows = materialize(complete(jobs.raw_observations(spark, data_dir("sf0.001"))), "lines")
+    with written_folders() as folders:
+        curate_complete(rows, materialize_rows=False).collect()
+    assert not [f for f in folders if "value_counts" in f]
+    assert_same_rows(spark_rows(median_of_stored(rows))[1], spark_rows(median_table(rows))[1])
+
+
+def test_shared_and_missing_keys_are_counted(spark):
+    rng = random.Random(6)
+    keys = [rng.choice([None, rng.randrange(-200, 200), rng.randrange(10**12)]) for _ in range(500)]
+    for some in (keys, list(range(1, 500)), [None], []):
+        bad = sum(n for k, n in Counter(some).items() if k is None or n > 1)
+        checked = key_violations(spark.createDataFrame([(k,) for k in some], "foco_id long"), "foco_id")
+        assert checked.first().linhas == bad

@@ -80,3 +80,18 @@ def test_shared_and_missing_keys_are_counted(spark):
         bad = sum(n for k, n in Counter(some).items() if k is None or n > 1)
         checked = key_violations(spark.createDataFrame([(k,) for k in some], "foco_id long"), "foco_id")
         assert checked.first().linhas == bad
+
+
+def test_lines_of_csv_files_are_placed_without_a_shuffle(spark, scratch):
+    rows = observation_rows([(float(n), *[1.0] * 10, "campo", 0.0) for n in range(20)])
+    lines = spark.createDataFrame(rows, RAW_SCHEMA).select(*DATA_COLUMNS)
+    lines.repartition(3).write.option("header", True).csv(f"{scratch}/csv")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        read = read_delivered_csv(spark, f"{scratch}/csv", by_name=True)
+        assert sorted(r.src_pos for r in read.collect()) == list(range(1, 21))
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)

@@ -3,8 +3,8 @@
 A full refresh (``plans.refresh``) stores its deduplicated, complete rows. An incremental refresh
 adds a part with the new ones and publishes foco_queimada as a list of folders:
 
-1. new lines that repeat a line of an earlier part are dropped, by an anti-join with the stored
-   rows; keys go on where the last part ended;
+1. new lines that repeat a line of an earlier part are dropped; stored rows whose hash no new line
+   has are passed over, the others compared. Keys go on where the last part ended;
 2. each part stores how often each value occurs in the imputed columns. These counts add up, so
    new medians need no pass over the rows;
 3. rows that miss nothing never change, and their folder is written once for each part;
@@ -23,12 +23,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from firelake.operators.cleaning import impute_with, median_of_counts, value_counts_long
-from firelake.operators.keys import assign_keys
+from firelake.operators.keys import assign_keys_to_stored
+from firelake.operators.dedup import line_digest
 from firelake.plans.curate import classify, complete, typed
 from firelake.plans.load import conform_facts, conform_weather, fact_constraints, weather_constraints
 from firelake.plans.refresh import RefreshRejected, RefreshResult, _check_zero
 from firelake.schemas import CURATED_SCHEMA, DATA_COLUMNS, FACT_TABLE, IMPUTED_COLUMNS, WEATHER_TABLE
-from firelake.settings import materialize, new_folder, new_run_id
+from firelake.settings import lookup, materialize, new_folder, new_run_id
 from firelake.sources.copies import newest_copy
 from firelake.sources.published import STATE_APPEND, STATE_FULL, RunStore, state_path
 
@@ -71,7 +72,7 @@ class _Parts:
         if self.stored("finished", run):
             return
         rows = typed(self.spark.read.parquet(state_path(self.store.root, run)))
-        keyed = materialize(assign_keys(rows, "foco_id", "src_pos").withColumn("foco_id", F.col("foco_id") + keys_before), "keyed-observations")
+        keyed = materialize(assign_keys_to_stored(rows, "foco_id", "src_pos").withColumn("foco_id", F.col("foco_id") + keys_before), "keyed-observations")
         _check_zero(fact_constraints(_curated(keyed)), FACT_TABLE)
         self.write("value_counts", run, value_counts_long(keyed, IMPUTED_COLUMNS))
         whole = F.forall(F.array(*[F.col(c).isNotNull() for c in IMPUTED_COLUMNS]), lambda present: present)
@@ -114,8 +115,9 @@ def incremental_refresh(
     parts = _Parts(store)
     state, run_id = parts.rows(), new_run_id()
 
-    candidates = complete(new_lines).alias("_n")
-    known = state.select(*DATA_COLUMNS).alias("_s")
+    candidates = materialize(complete(new_lines), "new-lines").alias("_n")
+    digest = line_digest()[0]
+    known = state.select(*DATA_COLUMNS, digest).join(lookup(candidates.select(digest)), "_h1", "left_semi").drop("_h1").alias("_s")
     fresh = candidates.join(known, _null_safe(candidates, known), "left_anti").select(*state.columns)
     fresh.write.mode("errorifexists").parquet(new_folder(state_path(root, run_id)))
     first = spark.read.schema(state.schema).parquet(state_path(root, run_id)).agg(F.min("src_pos").alias("lo")).first()["lo"]

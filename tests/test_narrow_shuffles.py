@@ -95,3 +95,16 @@ def test_lines_of_csv_files_are_placed_without_a_shuffle(spark, scratch):
         assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_merged_parts_are_numbered_in_place(spark, scratch, monkeypatch):
+    """Only scattered positions would need the keys that shuffle whole rows."""
+    def unwanted(*_):
+        raise AssertionError("whole rows are shuffled")
+
+    monkeypatch.setattr(incremental, "assign_keys", unwanted, raising=False)
+    lines = jobs.raw_observations(spark, data_dir("sf0.001"))
+    cut = lines.count() * 3 // 4
+    refresh(spark, data_dir("sf0.001"), scratch, run_reports=False, observations=lines.where(F.col("src_pos") <= cut))
+    merged = incremental.incremental_refresh(spark, lines.where(F.col("src_pos") > cut), jobs.curated_weather(spark, data_dir("sf0.001")), scratch)
+    assert merged.counts["loaded_foco_queimada"] == complete(lines).count()

@@ -38,6 +38,18 @@ def dedup_rows(
     return kept.select(*[c for c in df.columns if c in wanted])
 
 
+def dedup_stored(df: DataFrame, keys: Sequence[str] = DATA_COLUMNS, order_col: str = "src_pos") -> DataFrame:
+    """The rows of ``dedup_rows`` for rows that are stored, mostly without a shuffle of whole rows.
+
+    Lines whose hash occurs once have no copy and stay as they are; only the others are compared.
+    """
+    lines = df.select(*[c for c in df.columns if c == order_col or c in keys], line_digest(keys)[0])
+    often = lines.groupBy("_h1").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h1")
+    often = lookup(materialize(often, "repeated-digests"))
+    alone, shared = (lines.join(often, "_h1", how).drop("_h1") for how in ("left_anti", "left_semi"))
+    return alone.unionAll(dedup_rows(shared, keys, order_col))
+
+
 def first_positions(
     df: DataFrame, keys: Sequence[str] = DATA_COLUMNS, order_col: str = "src_pos"
 ) -> DataFrame:

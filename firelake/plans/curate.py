@@ -23,7 +23,7 @@ from firelake.operators.cleaning import (
     truncate_integers,
 )
 from firelake.operators.conform import overflow_flag, too_long_flag
-from firelake.operators.dedup import dedup_rows, with_first_position
+from firelake.operators.dedup import dedup_rows, dedup_stored, with_first_position
 from firelake.operators.keys import assign_keys, assign_keys_to_stored
 from firelake.operators.measures import value_counts
 from firelake.schemas import CURATED_SCHEMA, DATA_COLUMNS, FACT_TYPES, IMPUTED_COLUMNS, REQUIRED_COLUMNS, WEATHER_MEASURES
@@ -81,8 +81,9 @@ def curate_observations(raw: DataFrame, materialize_rows: bool = True) -> DataFr
     because steps 5 and 7 each need a global pass (medians, position ranges)
     before the row-wise pass. Keys depend only on the order of those rows, so
     they are assigned before imputation, which changes no row and no order.
+    ``raw`` should be stored, since finding its copies reads it more than once.
     """
-    return curate_complete(complete(raw), materialize_rows)
+    return curate_complete(drop_incomplete(dedup_stored(raw)), materialize_rows)
 
 
 def curate_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -65,6 +65,15 @@ def test_current_weather_stream_keeps_no_state_beside_its_table(spark, scratch):
     assert not os.path.exists(f"{scratch}/out/_checkpoint_current/state")
 
 
+def test_only_lines_with_copies_are_compared_as_whole_rows(spark, monkeypatch):
+    lines = materialize(jobs.raw_observations(spark, data_dir("sf0.001")), "lines")
+    expected, compared = spark_rows(dedup.dedup_rows(lines))[1], []
+    plain = dedup.dedup_rows
+    monkeypatch.setattr(dedup, "dedup_rows", lambda rows, *a: compared.append(rows.count()) or plain(rows, *a))
+    assert_same_rows(spark_rows(dedup.dedup_stored(lines))[1], expected)
+    assert 0 < compared[0] < lines.count() / 4
+
+
 def test_curation_of_stored_rows_shuffles_no_distinct_values(spark):
     rows = materialize(complete(jobs.raw_observations(spark, data_dir("sf0.001"))), "lines")
     with written_folders() as folders:

@@ -47,6 +47,8 @@ def dedup_stored(df: DataFrame, keys: Sequence[str] = DATA_COLUMNS, order_col: s
     often = lines.groupBy("_h1").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h1")
     often = lookup(materialize(often, "repeated-digests"))
     alone, shared = (lines.join(often, "_h1", how).drop("_h1") for how in ("left_anti", "left_semi"))
+    # Grouping turns -0.0 into 0.0, and so does adding 0.0
+    alone = alone.select(*[(F.col(c) + 0.0).alias(c) if kind == "double" else F.col(c) for c, kind in alone.dtypes])
     return alone.unionAll(dedup_rows(shared, keys, order_col))
 
 

@@ -72,6 +72,8 @@ def test_only_lines_with_copies_are_compared_as_whole_rows(spark, monkeypatch):
     monkeypatch.setattr(dedup, "dedup_rows", lambda rows, *a: compared.append(rows.count()) or plain(rows, *a))
     assert_same_rows(spark_rows(dedup.dedup_stored(lines))[1], expected)
     assert 0 < compared[0] < lines.count() / 4
+    zeros = materialize(spark.createDataFrame([(1, -0.0), (2, 5.0), (3, 5.0)], "src_pos long, a double"), "lines")
+    assert sorted(str(r.a) for r in dedup.dedup_stored(zeros, ["a"]).collect()) == ["0.0", "5.0"]
 
 
 def test_curation_of_stored_rows_shuffles_no_distinct_values(spark):

@@ -45,14 +45,14 @@ def assign_keys_to_stored(df: DataFrame, name: str = "foco_id", order_col: str =
     """The keys of ``assign_keys`` for rows that are stored, without a shuffle of whole rows.
 
     64 successive positions share a word with a bit for each position that is taken. A key is the
-    number of rows before its word plus the bits up to its own. Rows with repeated or widely
-    scattered positions are numbered by ``assign_keys``.
+    number of rows before its word plus the bits up to its own. No rows, and rows with repeated or
+    widely scattered positions, are numbered by ``assign_keys``.
     """
     word, bit = F.floor(F.col(order_col) / 64).cast("long"), F.pmod(F.col(order_col), F.lit(64)).cast("int")
     taken = df.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
     words = materialize(taken.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"), F.count(F.lit(1)).alias("_rows")), "key-words")
     totals = words.agg(F.count(F.lit(1)).alias("words"), F.sum("_rows").alias("rows"), F.sum(F.bit_count("_bits")).alias("positions")).first()
-    if totals["rows"] != totals["positions"] or totals["words"] > 1000 + totals["rows"] / 8:
+    if not totals["rows"] or totals["rows"] != totals["positions"] or totals["words"] > 1000 + totals["rows"] / 8:
         return assign_keys(df, name, order_col)
     block = F.floor(F.col("_word") / ROWS_PER_RANGE).alias("_block")
     sizes = words.groupBy(block).agg(F.sum("_rows").alias("_size"))

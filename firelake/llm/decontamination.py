@@ -6,10 +6,12 @@ common in clean text, so its rows are marked in ``short_item``: they tell nothin
 
 For the others, benchmark passages become TF-IDF vectors over their own words, with document
 frequencies counted over all documents. A randomised singular value decomposition, computed
-by Spark over the passages, gives their latent space. It is made for at most ``DIMENSIONS``
-passages at a time, so each passage lies in its space as a whole and cosines don't shrink as
-the benchmark grows. Each document is read in overlapping windows about as long as the
-passages they are compared with; windows whose cosine to a passage in that space reaches
+by Spark over up to ``SPACE_PASSAGES`` passages, gives their latent space. It has half as many
+dimensions as passages, so words that passages use alike fall together, and a passage is also
+found where such words have replaced its own. Passages that these dimensions hardly show add
+one each. Cosines are divided by the passage's own, which is below 1 in fewer dimensions; so they
+don't shrink as the benchmark grows. Each document is read in overlapping windows about as long as
+the passages they are compared with; windows whose cosine to a passage in that space reaches
 ``min_cosine`` are candidates. A candidate counts if the longest common subsequence holds
 ``min_share`` of the passage's words and at least half of its answer, the passage's last
 sentence.
@@ -35,7 +37,8 @@ from pyspark.sql import functions as F
 from firelake.llm.textscan import Words, map_texts, run_hashes, run_sums, slices, utf8, words
 
 LEAST_WINDOW = 8
-DIMENSIONS = 256
+SPACE_PASSAGES = 256
+LEAST_SHOWN = 0.25  # of a passage's squared length that its space has to hold
 BLOCK_ITEMS = 4000
 MIN_ITEM_WORDS = 5
 
@@ -62,6 +65,7 @@ class Part(NamedTuple):
     window: int
     rows: np.ndarray  # row in ``pull`` of each word of the vocabulary; -1, the last row, if the passages lack it
     pull: np.ndarray  # what each word adds to the product with each passage; zeros in the last row
+    reach: float  # most that a window of unit length can have as its product with a passage
     items: np.ndarray
 
 
@@ -120,7 +124,7 @@ def _sketch_rows(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, bat
     yield pa.record_batch({"part": pa.array([total.tobytes()], pa.binary())})
 
 
-def _latent_space(passages: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, dimensions: int, rounds: int = 2) -> np.ndarray:
+def _latent_space(passages: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, dimensions: int, rounds: int = 3) -> np.ndarray:
     """Orthonormal basis of the passages' main directions, by randomised subspace iteration."""
     basis = np.random.default_rng(11).standard_normal((len(idf), min(dimensions, len(idf)))).astype(np.float32)
     for _ in range(rounds):
@@ -141,12 +145,16 @@ def _part(passages: DataFrame, window: int, numbers: list[int], hashes: list[np.
     own = _vocabulary(np.concatenate(hashes))
     places = vocabulary.places(own.hashes)
     weights = idf[places]
-    space = _latent_space(passages, own, weights, len(numbers))
-    vectors = np.array([_weights(own.places(h), weights) @ space for h in hashes], dtype=np.float32)
+    full = np.array([_weights(own.places(h), weights) for h in hashes], dtype=np.float32)
+    space = _latent_space(passages, own, weights, -(-len(numbers) // 2))
+    hidden = ((full @ space) ** 2).sum(axis=1) < LEAST_SHOWN
+    space = np.linalg.qr(np.hstack([space, full[hidden].T]))[0]
+    vectors = full @ space
+    vectors /= (vectors**2).sum(axis=1, keepdims=True)
     rows = np.full(len(idf) + 1, -1)
     rows[places] = np.arange(len(places))
     pull = np.vstack([(space * weights[:, None]) @ vectors.T, np.zeros((1, len(numbers)))]).astype(np.float32)
-    return Part(window, rows, pull, np.array(numbers))
+    return Part(window, rows, pull, float(np.linalg.norm(vectors, axis=1).max()), np.array(numbers))
 
 
 def _runs(hashes: list[np.ndarray]) -> Runs:
@@ -159,7 +167,7 @@ def _runs(hashes: list[np.ndarray]) -> Runs:
     return Runs(begins, {n: whole[at] for n, at in order.items()}, order)
 
 
-def build_index(docs: DataFrame, block: DataFrame, dimensions: int = DIMENSIONS) -> Index | None:
+def build_index(docs: DataFrame, block: DataFrame) -> Index | None:
     """Index of the benchmark items in ``block`` (item_id, text); None if there are none."""
     rows = sorted(block.collect(), key=lambda r: (str(r["item_id"]), r["text"]))
     found = words(*utf8(pa.array([r["text"] for r in rows], pa.string())))
@@ -180,8 +188,8 @@ def build_index(docs: DataFrame, block: DataFrame, dimensions: int = DIMENSIONS)
             by_window.setdefault(max(LEAST_WINDOW, 1 << (len(h) - 1).bit_length()), []).append(i)
     parts = []
     for window, numbers in sorted(by_window.items()):
-        for some in (numbers[i : i + dimensions] for i in range(0, len(numbers), dimensions)):
-            passages = docs.sparkSession.createDataFrame([(filled[i][0]["text"],) for i in some], "text string").coalesce(1)
+        for some in (numbers[i : i + SPACE_PASSAGES] for i in range(0, len(numbers), SPACE_PASSAGES)):
+            passages = docs.sparkSession.createDataFrame([(filled[i][0]["text"],) for i in some], "text string").coalesce(4)
             parts.append(_part(passages, window, some, [hashes[i] for i in some], vocabulary, idf))
     items = [(r["item_id"], h, _answer_start(r["text"])) for r, h in filled]
     return Index(vocabulary, idf, max(math.log(total + 1), 0.05), parts, _runs(hashes), items)
@@ -232,7 +240,7 @@ def _near_windows(part: Part, found: Words, place: np.ndarray, energy: np.ndarra
     start = found.first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * step
     stop = np.minimum(start + part.window, found.first[owner + 1])
     norm = total[stop] - total[start]
-    keep = np.flatnonzero((shared[stop] - shared[start]) >= min_cosine**2 * norm)
+    keep = np.flatnonzero((shared[stop] - shared[start]) >= (min_cosine / part.reach) ** 2 * norm)
     owner, start, stop, norm = owner[keep], start[keep], stop[keep], norm[keep]
     for a in range(0, len(start), 1024):
         b = min(a + 1024, len(start))
@@ -245,7 +253,7 @@ def _near_windows(part: Part, found: Words, place: np.ndarray, energy: np.ndarra
             sums += part.pull[np.where(at < ends, rows[np.minimum(at, len(rows) - 1)], -1)]
         cosine = (sums[half[: b - a]] + sums[half[b - a :]]) / np.sqrt(norm[a:b, None])
         for w, item in np.argwhere(cosine >= min_cosine).tolist():
-            yield int(owner[a + w]), int(start[a + w]), int(stop[a + w]), int(part.items[item]), float(cosine[w, item])
+            yield int(owner[a + w]), int(start[a + w]), int(stop[a + w]), int(part.items[item]), min(float(cosine[w, item]), 1.0)
 
 
 def _match_rows(index: Index, min_cosine: float, min_share: float, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -189,6 +189,20 @@ def test_paraphrased_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, "7"), (2, "7")}
 
 
+def test_passages_are_found_with_words_that_others_use_alike(spark):
+    rng = random.Random(5)
+    common = "der die das und in zu den mit von".split()
+
+    orders = {i: " ".join(rng.sample(common, 9)) for i in range(72)}
+    own = lambda i: f"beide{i // 2} eins{i} zwei{i}"
+    items = [(i, f"{order} {own(i)}") for i, order in orders.items()]
+    changed = {i: f"{order} {own(i ^ 1).split(' ', 1)[1]}" for i, order in orders.items()}
+    docs = [(i, " ".join(rng.choices(common, k=60)) + " " + text + " " + " ".join(rng.choices(common, k=60))) for i, text in changed.items()]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert sum((i, str(i)) in pairs for i in changed) >= 0.9 * len(items)
+
+
 def test_passages_of_a_large_benchmark_are_found(spark):
     items = [(i, prose(1000 + i, 38)) for i in range(1200)]
     changed = lambda text: " ".join("anders" if k == 20 else w for k, w in enumerate(text.split()))

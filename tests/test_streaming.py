@@ -70,6 +70,24 @@ def test_observation_stream_matches_batch_and_survives_restart(spark, scratch):
     assert_same_rows(spark_rows(obs_stream.monthly_fire_rate(spark, out))[1], expected_monthly, ordered=True)
 
 
+def test_batches_read_the_rows_of_few_earlier_batches(spark, scratch, monkeypatch):
+    """Lines are delivered again after many batches, also to a stream that stored no digests at first."""
+    lines = [_line(i) for i in range(14)] + [_line(i % 9) for i in range(10)]
+    rows, read = observation_rows(lines), []
+    tables = write_tables(spark, f"{scratch}/tables", rows)
+    landing, out, digests = f"{scratch}/landing", f"{scratch}/out", obs_stream._digests
+    _deliveries(spark, landing, rows[:14], per_file=2)
+    obs_stream.start_observation_stream(spark, landing, out).awaitTermination()
+    monkeypatch.setattr(obs_stream, "BATCHES_PER_PART", 3)
+    monkeypatch.setattr(obs_stream, "_digests", lambda *a: read.append(a[-2:]) or digests(*a))
+    for p in _deliveries(spark, f"{scratch}/more", rows[14:], per_file=2):
+        os.replace(p, f"{landing}/late-{os.path.basename(p)}")
+    obs_stream.start_observation_stream(spark, landing, out).awaitTermination()
+    assert read == [(0, 3), (3, 6), (6, 7), (6, 8), (6, 9), (9, 10), (9, 11)]
+    assert_same_rows(spark_rows(obs_stream.kept_rows(spark, out))[1], spark_rows(jobs.dedup_observations(spark, tables))[1])
+    assert_same_rows(spark_rows(obs_stream.rejected_rows(spark, out))[1], spark_rows(jobs.rejected_observations(spark, tables))[1])
+
+
 def test_late_weather_lines_never_replace_newer_readings(spark, scratch):
     sites = [(1, "Local A", -3.0, -60.0), (2, "Local B", -10.0, -50.0)]
     newer = response(2, 1, body=reply(30.0, 40, 5.0, 0.0), minutes=10)
